@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from firstseen import NON_UNIQUE, UNIQUE, UNPARSED
 from firstseen.sources.records import POSITION
 
-ARRIVAL_STRUCT = F.struct("timestamp", "partition", "offset")
+
+
+def arrival_struct():
+    """Arrival order as one comparable value: record time, then partition, then offset."""
+    return F.struct("timestamp", "partition", "offset")
 
 
 def readable(keyed: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def key_stats(keyed: DataFrame) -> DataFrame:
     """
     agg = (readable(keyed)
            .groupBy("topic", "msg_key")
-           .agg(F.min(ARRIVAL_STRUCT).alias("_first"),
+           .agg(F.min(arrival_struct()).alias("_first"),
                 F.max("timestamp").alias("last_timestamp"),
                 F.count(F.lit(1)).alias("records")))
     return agg.select("topic", "msg_key",
