@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from firstseen import UNIQUE, UNPARSED
 from firstseen.functions.decode import decode
-from firstseen.operators import labels, points
+from firstseen.operators import labels, points, sketches
 from firstseen.operators.keys import key_records, path_nodes
 from firstseen.operators.windows import cumulative, window_label_counts
-from firstseen.plans import landing, reports, sink
+from firstseen.plans import incremental, landing, reports, sink
 from firstseen.plans.monitor import MONITOR_COLUMNS, monitor, monitor_keyed
 from firstseen.session import configure, scratch_path
 from firstseen.sources import records as src
@@ -45,6 +45,12 @@ def settings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cfg.read_settings(configure(spark), _table(data_dir, "monitor_settings"))
 
 
+def configs_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics whose records can be keyed, as a one-column DataFrame."""
+    keyed_topics = [c.topic for c in cfg.keyed_configs(configs(spark, data_dir))]
+    return spark.createDataFrame([(t,) for t in keyed_topics], "topic string")
+
+
 def configs(spark: SparkSession, data_dir: str) -> list[cfg.TopicConfig]:
     return cfg.load_configs(settings_table(spark, data_dir))
 
@@ -381,3 +387,50 @@ def out_of_order_records(spark, data_dir):
 def archive_reconciliation(spark, data_dir):
     return landing.archive_reconciliation(archive_scan(spark, data_dir), topic_scan(spark, data_dir))
 
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_distinct_keys(spark, data_dir):
+    return sketches.approx_distinct_keys(keyed(spark, data_dir))
+
+
+def approx_top_repeated_keys(spark, data_dir, s=0.01):
+    return sketches.approx_top_repeated_keys(keyed(spark, data_dir), s)
+
+
+def approx_occurrence_percentiles(spark, data_dir):
+    return sketches.approx_occurrence_percentiles(keyed(spark, data_dir))
+
+
+def sampled_duplicate_rate(spark, data_dir, fraction=0.1):
+    return sketches.sampled_duplicate_rate(keyed(spark, data_dir), fraction)
+
+
+# ---------------------------------------------------------------- incremental runs
+
+INCREMENTAL_SLICES = 4
+
+
+def incremental_monitor_batch(spark, data_dir, topic=None, slices=INCREMENTAL_SLICES, state=None):
+    """Monitor the topic slice by slice, each run reading only its slice plus stored state."""
+    config = _topic_config(spark, data_dir, topic)
+    state = state or scratch_path(spark, "incremental")
+    stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
+    cuts = incremental.slice_cuts(stored, config, slices)
+    for i in range(len(cuts) + 1):
+        incremental.run_slice(spark, incremental.slice_of(stored, cuts, i), config, state, i)
+    return spark.read.parquet(f"{state}/rows").select(*MONITOR_COLUMNS)
+
+
+def key_registry_upsert(spark, data_dir, topic=None, slices=INCREMENTAL_SLICES, state=None):
+    """Merge the topic's slices one after another into the stored key registry, then merge the
+    last slice once more (a repeated run changes nothing) and return the registry."""
+    config = _topic_config(spark, data_dir, topic)
+    state = state or scratch_path(spark, "registry")
+    stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
+    cuts = incremental.slice_cuts(stored, config, slices)
+    runs = list(range(len(cuts) + 1)) + [len(cuts)]
+    for i in runs:
+        keyed_slice = key_records(incremental.slice_of(stored, cuts, i), [config])
+        incremental.upsert_registry(spark, keyed_slice, state, i)
+    return incremental.registry(spark, state)

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from firstseen import NON_UNIQUE, UNIQUE, UNPARSED
 from firstseen.operators.labels import readable
@@ -63,7 +64,7 @@ def key_collisions(keyed_with_components: DataFrame) -> DataFrame:
             .select("topic", "msg_key", F.col("variants").cast("long"), F.col("records").cast("long")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_key(components: pd.Series) -> pd.Series:
     """Components in NFC form, stripped of surrounding white space, lower-cased, joined by ':'.
 
