@@ -434,3 +434,18 @@ def key_registry_upsert(spark, data_dir, topic=None, slices=INCREMENTAL_SLICES,
         keyed_slice = key_records(incremental.slice_of(stored, cuts, i), [config])
         incremental.upsert_registry(spark, keyed_slice, state, i)
     return incremental.registry(spark, state)
+
+
+# Reference SQL (DuckDB) for bounded_read with its defaults: the busiest monitorable topic, n = 1000.
+BOUNDED_READ_SQL = """
+WITH usable AS (
+  SELECT topic FROM monitor_settings WHERE len(key_paths) > 0 AND emit_seconds > 0
+), busiest AS (
+  SELECT topic FROM topic_records WHERE topic IN (SELECT topic FROM usable)
+  GROUP BY topic ORDER BY count(*) DESC, topic LIMIT 1
+), records AS (
+  SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp"
+  FROM topic_records WHERE topic = (SELECT topic FROM busiest)
+)
+SELECT * FROM records ORDER BY "timestamp", "partition", "offset" LIMIT 1000
+"""

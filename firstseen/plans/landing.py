@@ -111,3 +111,62 @@ def archive_reconciliation(archive_raw: DataFrame, live_raw: DataFrame) -> DataF
         F.sum(F.when(both & differs, 1).otherwise(0)).alias("mismatched"))
         .select("topic", "partition", *[F.col(c).cast("long") for c in
                                         ("archive_only", "live_only", "both", "mismatched")]))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the landing checks.
+PARTITION_EXTENTS_SQL = """
+SELECT topic, "partition", min("offset") AS log_start_offset, max("offset") + 1 AS log_end_offset,
+       CAST(count(DISTINCT "offset") AS BIGINT) AS records,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM topic_records
+GROUP BY topic, "partition"
+"""
+
+OFFSET_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", CAST(count(*) AS BIGINT) AS copies
+FROM topic_records
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records
+), prior AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM records
+)
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       epoch_ms(prior_max) - epoch_ms("timestamp") AS delay_ms
+FROM prior
+WHERE "timestamp" < prior_max
+"""
+
+GROUP_POSITIONS_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM group_offsets)
+SELECT group_id, topic, "partition",
+       arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset,
+       max(commit_time) AS commit_time,
+       CAST(count(*) AS BIGINT) AS commits
+FROM commits
+GROUP BY group_id, topic, "partition"
+"""
+
+CONSUMER_LAG_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM group_offsets),
+positions AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset
+  FROM commits GROUP BY group_id, topic, "partition"
+), extents AS (
+  SELECT topic, "partition", min("offset") AS log_start_offset, max("offset") + 1 AS log_end_offset
+  FROM topic_records GROUP BY topic, "partition"
+)
+SELECT p.group_id, p.topic, p."partition", p.committed_offset, e.log_start_offset, e.log_end_offset,
+       (e.log_start_offset <= p.committed_offset AND p.committed_offset <= e.log_end_offset) AS in_range,
+       e.log_end_offset - CASE WHEN e.log_start_offset <= p.committed_offset
+                                AND p.committed_offset <= e.log_end_offset
+                               THEN p.committed_offset ELSE e.log_start_offset END AS lag
+FROM positions p JOIN extents e USING (topic, "partition")
+"""

@@ -151,3 +151,16 @@ def read_kafka_stream(spark: SparkSession, brokers: list[str], topic: str,
 def with_timestamp_ms(df: DataFrame, column: str = "timestamp") -> Column:
     """Record time as epoch milliseconds (-1 ms stays -1)."""
     return F.unix_millis(F.col(column))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the scans.
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp"
+FROM topic_records
+"""
+
+ARCHIVE_SCAN_SQL = """
+SELECT DISTINCT encode(key) AS key, encode(value) AS value, topic, "partition", "offset",
+       make_timestamp(timestamp_ms * 1000) AS "timestamp"
+FROM archived_records
+"""

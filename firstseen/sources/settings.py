@@ -167,3 +167,31 @@ def checkpoint_paths(settings: DataFrame, default_folder: str) -> DataFrame:
 def checkpoint_path_for(config: TopicConfig, default_folder: str) -> str:
     folder = config.checkpoint_folder if config.checkpoint_folder is not None else default_folder
     return f"file://{folder}monitor-{config.topic}"
+
+
+# Reference SQL (DuckDB) for settings validation and checkpoint paths.
+SETTINGS_VALIDATION_SQL = """
+WITH checked AS (
+  SELECT topic, list_filter([
+    CASE WHEN topic IS NULL OR trim(topic) = '' THEN 'no_topic' END,
+    CASE WHEN brokers IS NULL OR len(brokers) = 0 THEN 'no_brokers' END,
+    CASE WHEN key_paths IS NULL OR len(key_paths) = 0
+              OR len(list_filter(key_paths, lambda p: p IS NULL OR p = '')) > 0 THEN 'no_key_paths' END,
+    CASE WHEN emit_seconds IS NULL OR emit_seconds < 1 THEN 'bad_emit_seconds' END,
+    CASE WHEN sink_host IS NULL OR trim(sink_host) = '' THEN 'no_sink_host' END,
+    CASE WHEN sink_port IS NULL OR sink_port < 1 OR sink_port > 65535 THEN 'bad_sink_port' END,
+    CASE WHEN sink_database IS NULL OR trim(sink_database) = '' THEN 'no_sink_database' END,
+    CASE WHEN parallelism IS NOT NULL AND parallelism < 1 THEN 'bad_parallelism' END
+  ], lambda c: c IS NOT NULL) AS problems
+  FROM monitor_settings
+)
+SELECT topic, problems FROM checked WHERE len(problems) > 0
+"""
+
+CHECKPOINT_PATHS_SQL = """
+SELECT topic,
+       'file://' || coalesce(checkpoint_folder, '/var/lib/firstseen/') || 'monitor-' || topic AS checkpoint_path,
+       CAST(coalesce(parallelism, 1) AS INTEGER) AS parallelism
+FROM monitor_settings
+WHERE production
+"""
