@@ -89,8 +89,7 @@ def archive_scan(spark, data_dir, topics=None):
 
 
 def _decoded_narrow(spark, data_dir):
-    d = decode(stored_records(spark, data_dir))
-    return d
+    return decode(src.spread_by_position(stored_records(spark, data_dir)))
 
 
 def decode_records(spark, data_dir):
@@ -109,7 +108,7 @@ def record_metadata(spark, data_dir):
 
 
 def malformed_frame(stored: DataFrame) -> DataFrame:
-    d = decode(stored).filter(F.col("malformed"))
+    d = decode(src.spread_by_position(stored)).filter(F.col("malformed"))
     return (d.select("topic", "partition", "offset", "key", "value",
                      F.when(F.col("key_bad"), F.lit("key")).otherwise(F.lit("value")).alias("part"))
             .dropDuplicates(src.POSITION))
@@ -300,10 +299,11 @@ def bounded_monitor(spark, data_dir, topic=None, n=DEFAULT_BOUND):
 
 def monitor_backfill(spark, data_dir, topic=None):
     config = _topic_config(spark, data_dir, topic)
-    live = src.topic_scan(stored_records(spark, data_dir), [config.topic])
-    archived = src.archive_scan(stored_archive(spark, data_dir), [config.topic])
-    merged = src.merge_archive_and_live(archived, live)
-    return monitor_keyed(key_records(merged, [config], dedupe=False), [config])
+    stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
+    live = key_records(stored, [config])
+    archived = key_records(src.archive_as_raw(stored_archive(spark, data_dir)), [config])
+    positions = stored.select(*src.POSITION).distinct()
+    return monitor_keyed(src.merge_archive_and_live(archived, live, positions), [config])
 
 
 def monitor_from_group_offsets(spark, data_dir, topic=None, group=None):

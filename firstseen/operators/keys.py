@@ -8,6 +8,7 @@ array, empty string, malformed record or tombstone).
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from firstseen import UNPARSED
 from firstseen.functions.decode import decode
 from firstseen.functions.paths import kind_of, node_at, node_type, text_of
-from firstseen.sources.records import POSITION
+from firstseen.sources.records import spread_by_position
 from firstseen.sources.settings import TopicConfig
 
 SEPARATOR = ":"
@@ -114,6 +115,8 @@ def key_records(raw: DataFrame, configs: list[TopicConfig], keep: list[str] | No
     keep = list(keep or [])
     topics = [c.topic for c in configs]
     scoped = raw.filter(F.col("topic").isin(topics))
+    if not scoped.isStreaming:
+        scoped = spread_by_position(scoped)
     d = with_key_nodes(decode(scoped), configs)
     parts = components(configs)
     cols = {"_parts": F.array(*parts)}
@@ -128,15 +131,29 @@ def key_records(raw: DataFrame, configs: list[TopicConfig], keep: list[str] | No
     if with_reason:
         d = d.withColumn("reason", reason_of(F.col("_parts")[0], F.col("msg_key")))
         out.append("reason")
-    result = d.select(*out)
-    return result.dropDuplicates(POSITION) if dedupe else result
+    result = observe_keys(d.select(*out))
+    # Copies of a position are equal in every column, so a distinct over the
+    # narrow keyed rows collapses them with a hash aggregation.
+    return result.distinct() if dedupe else result
+
+
+def observe_keys(keyed: DataFrame) -> DataFrame:
+    """Attach observed metrics (rows keyed, rows unparsed) to a keyed DataFrame.
+
+    Besides reporting progress, the metrics node keeps later filters on
+    msg_key (readable or unparsed records) above it: pushed further down they
+    would inline the whole key expression, JSON parse included, into the filter.
+    """
+    name = f"keyed_records_{uuid.uuid4().hex[:12]}"
+    return keyed.observe(name, F.count(F.lit(1)).alias("rows"),
+                         F.sum(F.when(F.col("msg_key") == UNPARSED, 1).otherwise(0)).alias("unparsed"))
 
 
 def path_nodes(raw: DataFrame, configs: list[TopicConfig]) -> DataFrame:
     """One row per record and key path: position, path_index (from 1), path, kind and text."""
     configs = [c for c in configs if c.key_paths]
     topics = [c.topic for c in configs]
-    scoped = raw.filter(F.col("topic").isin(topics))
+    scoped = spread_by_position(raw.filter(F.col("topic").isin(topics)))
     d = with_key_nodes(decode(scoped), configs)
     n = max_paths(configs)
     count = path_count(configs)
@@ -150,6 +167,6 @@ def path_nodes(raw: DataFrame, configs: list[TopicConfig]) -> DataFrame:
             text_of(node, typ).alias("text"))))
     per_record = (d.select("topic", "partition", "offset",
                            F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_entries"))
-                  .dropDuplicates(POSITION))
+                  .distinct())
     exploded = per_record.select("topic", "partition", "offset", F.explode("_entries").alias("e"))
     return exploded.select("topic", "partition", "offset", "e.path_index", "e.path", "e.kind", "e.text")

@@ -42,25 +42,25 @@ def window_label_counts(keyed: DataFrame, configs: list[TopicConfig]) -> DataFra
     """Count each topic's labelled records per window without labelling single records.
 
     1. Count records per (topic, msg_key, window): map-side combined, so a hot
-       key shrinks to one row per window before the shuffle.
-    2. A key's unique record lies in its earliest window; count keys per
-       (topic, earliest window).
-    3. Per window, non_unique is the readable count minus the unique count and
-       unparsed the sentinel count.
+       key shrinks to one row per window and task before the shuffle.
+    2. A key's unique record lies in its earliest window: a window over those
+       counts per key (at most one row per window for any key) marks it.
+    3. Per window, unique is the number of keys first seen there, non_unique
+       the other readable records and unparsed the sentinel records.
+    One pass over the records: the parse and the first shuffle happen once.
     Columns: topic, window_end, type, n (only n > 0).
     """
     windowed = with_window_end(keyed, configs)
     per_key_window = (windowed.groupBy("topic", "msg_key", "window_end")
                       .agg(F.count(F.lit(1)).alias("c")))
+    first_window = F.min("window_end").over(Window.partitionBy("topic", "msg_key"))
+    marked = per_key_window.withColumn("_first", F.col("window_end") == first_window)
     readable = F.col("msg_key") != UNPARSED
-    new_keys = (per_key_window.filter(readable)
-                .groupBy("topic", "msg_key").agg(F.min("window_end").alias("window_end"))
-                .groupBy("topic", "window_end").agg(F.count(F.lit(1)).alias("_unique")))
-    per_window = per_key_window.groupBy("topic", "window_end").agg(
+    per_window = marked.groupBy("topic", "window_end").agg(
+        F.sum(F.when(readable & F.col("_first"), 1).otherwise(0)).alias("_unique"),
         F.sum(F.when(readable, F.col("c")).otherwise(0)).alias("_readable"),
         F.sum(F.when(~readable, F.col("c")).otherwise(0)).alias("_unparsed"))
-    both = per_window.join(new_keys, ["topic", "window_end"], "left").fillna(0, ["_unique"])
-    typed = both.select("topic", "window_end", F.explode(F.array(
+    typed = per_window.select("topic", "window_end", F.explode(F.array(
         F.struct(F.lit(UNIQUE).alias("type"), F.col("_unique").alias("n")),
         F.struct(F.lit(NON_UNIQUE).alias("type"), (F.col("_readable") - F.col("_unique")).alias("n")),
         F.struct(F.lit(UNPARSED).alias("type"), F.col("_unparsed").alias("n")),

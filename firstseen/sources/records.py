@@ -62,13 +62,12 @@ def _only_topics(df: DataFrame, topics: Iterable[str] | None) -> DataFrame:
 def topic_scan(stored: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
     """One row per record position of the selected topics, in the raw-record shape.
 
-    Rows stored twice at one position are copies of one record and appear once.
-    Nothing is dropped for content, time or order. The topic filter is applied
-    before the shuffle so it reaches the Parquet scan.
+    Rows stored twice at one position are copies of one record (equal in every
+    column) and appear once; a distinct over the raw columns collapses them with
+    a hash aggregation. Nothing is dropped for content, time or order. The topic
+    filter is applied before the shuffle so it reaches the Parquet scan.
     """
-    return (_only_topics(stored, topics)
-            .select(*RAW_COLUMNS)
-            .dropDuplicates(POSITION))
+    return _only_topics(stored, topics).select(*RAW_COLUMNS).distinct()
 
 
 def archive_as_raw(archive: DataFrame) -> DataFrame:
@@ -83,19 +82,23 @@ def archive_as_raw(archive: DataFrame) -> DataFrame:
 
 def archive_scan(archive: DataFrame, topics: Iterable[str] | None = None) -> DataFrame:
     """One row per archived record position, with key and value as UTF-8 bytes."""
-    return archive_as_raw(_only_topics(archive, topics)).dropDuplicates(POSITION)
+    return archive_as_raw(_only_topics(archive, topics)).distinct()
 
 
-def merge_archive_and_live(archive_raw: DataFrame, live_raw: DataFrame) -> DataFrame:
-    """Combine archived and live records; a position held by both is taken from the live copy.
+def merge_archive_and_live(archive_rows: DataFrame, live_rows: DataFrame,
+                           live_positions: DataFrame | None = None) -> DataFrame:
+    """Combine archived and live rows; a position held by both is taken from the live copy.
 
-    Both inputs are raw records, already one row per position. The archive side
-    keeps only positions the live side lacks (an anti join on the position, which
-    is spread evenly over tasks), so the result is one row per position.
+    Both inputs hold one row per position and the same columns (raw records, or
+    narrower keyed rows). The archive side keeps only positions the live side
+    lacks (an anti join on the position, which spreads evenly over tasks).
+    ``live_positions`` may name the live positions from a cheaper source (the
+    stored table's position columns) so the live rows are not built twice.
     """
-    live_positions = live_raw.select(*POSITION)
-    only_archived = archive_raw.join(live_positions, POSITION, "left_anti")
-    return live_raw.select(*RAW_COLUMNS).unionByName(only_archived.select(*RAW_COLUMNS))
+    if live_positions is None:
+        live_positions = live_rows.select(*POSITION)
+    only_archived = archive_rows.join(live_positions, POSITION, "left_anti")
+    return live_rows.unionByName(only_archived.select(*live_rows.columns))
 
 
 def first_records(raw: DataFrame, n: int) -> DataFrame:
@@ -164,3 +167,17 @@ SELECT DISTINCT encode(key) AS key, encode(value) AS value, topic, "partition",
        make_timestamp(timestamp_ms * 1000) AS "timestamp"
 FROM archived_records
 """
+
+
+def spread_by_position(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow scan over the cluster before expensive per-record work (JSON parsing).
+
+    A scan of few large files can yield fewer tasks than there are cores. Only
+    then are the rows hash-partitioned by record position; copies of a position
+    meet in one task, so a later distinct by position needs no second shuffle.
+    A wide scan is returned unchanged, so large inputs pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *POSITION)
