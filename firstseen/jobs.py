@@ -313,8 +313,8 @@ def monitor_from_group_offsets(spark, data_dir, topic=None, group=None):
     extents = landing.partition_extents(records)
     positions = landing.group_positions(commits(spark, data_dir).filter(F.col("group_id") == group))
     starts = landing.start_positions(positions, extents)
-    # One start offset per partition: a tiny table, bounded by the topic's partition count.
-    fresh = records.join(F.broadcast(starts), ["topic", "partition"]).filter(
+    # One start offset per partition of the topic; adaptive execution broadcasts it when small.
+    fresh = records.join(starts, ["topic", "partition"]).filter(
         F.col("offset") >= F.col("start_offset")).drop("start_offset")
     return labels.final_totals(key_records(fresh, [config], dedupe=False))
 
@@ -369,7 +369,8 @@ def group_positions(spark, data_dir):
 
 
 def partition_extents(spark, data_dir):
-    return landing.partition_extents(src.topic_scan(stored_records(spark, data_dir)))
+    # Copies of a position change none of the extents, so the stored rows are read as they are.
+    return landing.partition_extents(stored_records(spark, data_dir))
 
 
 def consumer_lag(spark, data_dir):
@@ -381,7 +382,8 @@ def offset_duplicates(spark, data_dir):
 
 
 def out_of_order_records(spark, data_dir):
-    return landing.out_of_order_records(src.topic_scan(stored_records(spark, data_dir)))
+    positions = stored_records(spark, data_dir).select(*src.POSITION, "timestamp").distinct()
+    return landing.out_of_order_records(positions)
 
 
 def archive_reconciliation(spark, data_dir):

@@ -165,8 +165,11 @@ def path_nodes(raw: DataFrame, configs: list[TopicConfig]) -> DataFrame:
             path_text(configs, i).alias("path"),
             kind_of(node, typ).alias("kind"),
             text_of(node, typ).alias("text"))))
-    per_record = (d.select("topic", "partition", "offset",
-                           F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_entries"))
-                  .distinct())
-    exploded = per_record.select("topic", "partition", "offset", F.explode("_entries").alias("e"))
+    per_record = d.select("topic", "partition", "offset",
+                          F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_entries"))
+    # The metrics node keeps filters inferred from the explode below it (their
+    # condition would inline every path expression) and counts the records.
+    per_record = per_record.observe(f"path_records_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
+    exploded = per_record.distinct().select("topic", "partition", "offset",
+                                            F.explode_outer("_entries").alias("e"))
     return exploded.select("topic", "partition", "offset", "e.path_index", "e.path", "e.kind", "e.text")

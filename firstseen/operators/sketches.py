@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstseen import UNPARSED
 from firstseen.operators.labels import readable
 
 # Relative standard deviation of the distinct-count sketch; 2% is four deviations.
@@ -21,9 +22,13 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_keys(keyed: DataFrame) -> DataFrame:
-    """Estimated number of distinct readable keys per topic (a HyperLogLog++ sketch)."""
-    return (readable(keyed).groupBy("topic")
-            .agg(F.approx_count_distinct("msg_key", DISTINCT_RSD).cast("double").alias("estimate")))
+    """Estimated number of distinct readable keys per topic (a HyperLogLog++ sketch).
+
+    Every topic with records gets a row; one holding only unparsed records has 0.
+    """
+    key = F.when(F.col("msg_key") != UNPARSED, F.col("msg_key"))
+    return (keyed.groupBy("topic")
+            .agg(F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("estimate")))
 
 
 def approx_top_repeated_keys(keyed: DataFrame, s: float = 0.01) -> DataFrame:

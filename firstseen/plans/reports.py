@@ -27,13 +27,18 @@ def key_counts(keyed: DataFrame) -> DataFrame:
 def top_repeated_keys(keyed: DataFrame, k: int = 20) -> DataFrame:
     """Each topic's k most repeated readable keys; ties go to the key whose UTF-8 bytes sort first.
 
-    Ranking needs only the per-key counts, which are one row per key; the rank
-    window partitions those by topic.
+    Two levels, so no task ranks all keys of a topic: per-key counts (map-side
+    combined) are spread over hash buckets of the key, each bucket keeps its own
+    top k, and only those k rows per bucket are ranked per topic.
     """
     counts = key_counts(keyed)
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("msg_key").cast("binary"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= k)
+    buckets = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("records").desc(), F.col("msg_key").cast("binary")]
+    bucketed = counts.withColumn("_bucket", F.pmod(F.xxhash64("msg_key"), F.lit(buckets)))
+    local = (bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("topic", "_bucket").orderBy(*order)))
+             .filter(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("topic").orderBy(*order)).cast("int"))
+    return (ranked.filter(F.col("rank") <= k)
             .select("topic", "rank", "msg_key", F.col("records").cast("long")))
 
 

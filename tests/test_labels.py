@@ -130,3 +130,15 @@ def test_label_counts_do_not_depend_on_partitioning(case, spark):
     a = {tuple(r) for r in monitor(df, CONFIGS).collect()}
     b = {tuple(r) for r in monitor(df.repartition(7, F.rand(3)), CONFIGS).collect()}
     assert a == b
+
+
+def test_top_keys_match_a_full_sort(case, spark):
+    from firstseen.plans.reports import key_counts, top_repeated_keys
+    _, keyed, _ = case
+    counts = [(r.topic, r.msg_key, r.records) for r in key_counts(keyed).collect()]
+    expected = []
+    for topic in sorted({c[0] for c in counts}):
+        ranked = sorted((c for c in counts if c[0] == topic), key=lambda c: (-c[2], c[1].encode("utf-8")))
+        expected += [(topic, i + 1, c[1], c[2]) for i, c in enumerate(ranked[:5])]
+    got = sorted(tuple(r) for r in top_repeated_keys(keyed, 5).collect())
+    assert got == sorted(expected)
