@@ -142,3 +142,32 @@ def test_top_keys_match_a_full_sort(case, spark):
         expected += [(topic, i + 1, c[1], c[2]) for i, c in enumerate(ranked[:5])]
     got = sorted(tuple(r) for r in top_repeated_keys(keyed, 5).collect())
     assert got == sorted(expected)
+
+
+def test_nested_message_repeated(spark):
+    """The same nested release message sent five times (all values invented for the test)."""
+    import json
+    inner = {"date": 1700000000, "groupId": "org.example", "artifactId": "demo-core", "version": "1.2.3"}
+    message = {
+        "input": {"input": inner, "plugin_version": "0.1.0", "consumed_at": 1700000100,
+                  "payload": {"date": 1700000000, "repoUrl": "https://git.example.invalid/demo.git",
+                              "forge": "mvn", "groupId": "org.example", "artifactId": "demo-core",
+                              "dependencyData": {"dependencyManagement": {"dependencies": []},
+                                                 "dependencies": [{"versionConstraints": [
+                                                     {"isUpperHardRequirement": False, "lowerBound": "1.0"}],
+                                                     "groupId": "org.dep", "artifactId": "dep", "optional": False}]},
+                              "version": "1.2.3", "packagingType": "jar"},
+                  "host": "worker-1", "created_at": 1700000050, "plugin_name": "Metadata"},
+        "plugin_version": "0.2.0", "consumed_at": 1700000200,
+        "payload": {"link": "/callgraphs/demo.json", "dir": "/data/demo"},
+        "host": "worker-2", "created_at": 1700000150, "plugin_name": "CallGraph",
+    }
+    rows = [record(json.dumps(message), topic="test", offset=i, seconds=i * 2) for i in range(5)]
+    cfg = TopicConfig("test", ("input.input.groupId", "input.input.artifactId", "input.input.version"), 5)
+    out = monitor(frame(spark, rows), [cfg]).collect()
+    last = {}
+    for r in sorted(out, key=lambda r: r.window_end):
+        last[r.type] = r.amount
+    assert last == {"unique": 1, "non_unique": 4}
+    keys = {r.msg_key for r in key_records(frame(spark, rows), [cfg]).collect()}
+    assert keys == {"org.example:demo-core:1.2.3"}
