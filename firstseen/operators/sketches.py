@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from firstseen import UNPARSED
 from firstseen.operators.labels import readable
 
-# Relative standard deviation of the distinct-count sketch; 2% is four deviations.
-DISTINCT_RSD = 0.005
+# log2 of the distinct-count sketch's register count: 2^16 registers give a relative
+# standard error of about 0.4% (2% is five errors) in 32 kB per topic.
+DISTINCT_LG_K = 16
 PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 # Rank accuracy of the percentile sketch: rank error at most 1/accuracy of the keys.
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_keys(keyed: DataFrame) -> DataFrame:
-    """Estimated number of distinct readable keys per topic (a HyperLogLog++ sketch).
+    """Estimated number of distinct readable keys per topic (a mergeable HyperLogLog sketch).
 
     Every topic with records gets a row; one holding only unparsed records has 0.
     """
     key = F.when(F.col("msg_key") != UNPARSED, F.col("msg_key"))
     return (keyed.groupBy("topic")
-            .agg(F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, DISTINCT_LG_K)).cast("double").alias("estimate")))
 
 
 def approx_top_repeated_keys(keyed: DataFrame, s: float = 0.01) -> DataFrame:
