@@ -23,9 +23,15 @@ from firstseen.sources.records import POSITION
 
 
 
+def latest_time():
+    """A time after every real record time; records without a time sort there."""
+    return F.lit("9999-12-31 23:59:59.999999").cast("timestamp")
+
+
 def arrival_struct():
-    """Arrival order as one comparable value: record time, then partition, then offset."""
-    return F.struct("timestamp", "partition", "offset")
+    """Arrival order as one comparable value: record time (missing last), partition, offset."""
+    return F.struct(F.coalesce(F.col("timestamp"), latest_time()).alias("_order"),
+                    "partition", "offset", "timestamp")
 
 
 def readable(keyed: DataFrame) -> DataFrame:
@@ -93,7 +99,8 @@ def running_count(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     per-(key, run) aggregate with a running sum, joined back on (key, run).
     Needs the session's checkpoint folder.
     """
-    order = ["topic", "msg_key", "timestamp", "partition", "offset"]
+    order = [F.col("topic"), F.col("msg_key"), F.col("timestamp").asc_nulls_last(),
+             F.col("partition"), F.col("offset")]
     spark = keyed.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = (keyed.repartitionByRange(n, *order)

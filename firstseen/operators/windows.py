@@ -53,8 +53,10 @@ def window_label_counts(keyed: DataFrame, configs: list[TopicConfig]) -> DataFra
     windowed = with_window_end(keyed, configs)
     per_key_window = (windowed.groupBy("topic", "msg_key", "window_end")
                       .agg(F.count(F.lit(1)).alias("c")))
-    first_window = F.min("window_end").over(Window.partitionBy("topic", "msg_key"))
-    marked = per_key_window.withColumn("_first", F.col("window_end") == first_window)
+    # Records without a time fall in a window without an end, published after all others.
+    ordered_end = F.coalesce(F.col("window_end"), F.lit("9999-12-31 23:59:59.999999").cast("timestamp"))
+    first_window = F.min(ordered_end).over(Window.partitionBy("topic", "msg_key"))
+    marked = per_key_window.withColumn("_first", ordered_end == first_window)
     readable = F.col("msg_key") != UNPARSED
     per_window = marked.groupBy("topic", "window_end").agg(
         F.sum(F.when(readable & F.col("_first"), 1).otherwise(0)).alias("_unique"),
@@ -78,6 +80,6 @@ def window_counts_from_labels(labelled: DataFrame, configs: list[TopicConfig]) -
 
 def cumulative(counts: DataFrame, order: str = "window_end") -> DataFrame:
     """Add ``amount``: the label's running total over windows ending at or before this one."""
-    w = (Window.partitionBy("topic", "type").orderBy(order)
+    w = (Window.partitionBy("topic", "type").orderBy(F.col(order).asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return counts.withColumn("amount", F.sum("n").over(w).cast("long"))

@@ -38,8 +38,9 @@ def _earlier_runs(spark: SparkSession, folder: str, run: int) -> DataFrame | Non
 
 def merge_registry(entries: DataFrame) -> DataFrame:
     """Merge per-run key statistics into one row per key."""
+    order = F.coalesce(F.col("first_timestamp"), F.lit("9999-12-31 23:59:59.999999").cast("timestamp"))
     merged = entries.groupBy("topic", "msg_key").agg(
-        F.min(F.struct("first_timestamp", "first_partition", "first_offset")).alias("_f"),
+        F.min(F.struct(order.alias("_order"), "first_partition", "first_offset", "first_timestamp")).alias("_f"),
         F.max("last_timestamp").alias("last_timestamp"),
         F.sum("records").alias("records"))
     return merged.select("topic", "msg_key", F.col("_f.first_partition").alias("first_partition"),
@@ -129,11 +130,15 @@ def slice_cuts(raw: DataFrame, config: TopicConfig, slices: int) -> list[int]:
 
 
 def slice_of(raw: DataFrame, cuts: list[int], i: int) -> DataFrame:
-    """Records of slice i: timestamps in [cut(i-1), cut(i)), open at both ends of the list."""
+    """Records of slice i: timestamps in [cut(i-1), cut(i)), open at both ends of the list;
+    records without a time belong to the last slice."""
     secs = F.unix_micros("timestamp")
     cond = F.lit(True)
     if i > 0:
         cond = cond & (secs >= F.lit(cuts[i - 1] * 1_000_000))
     if i < len(cuts):
         cond = cond & (secs < F.lit(cuts[i] * 1_000_000))
+    else:
+        # Records without a time arrive last, so the last slice takes them.
+        cond = cond | F.col("timestamp").isNull()
     return raw.filter(cond)

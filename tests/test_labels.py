@@ -171,3 +171,25 @@ def test_nested_message_repeated(spark):
     assert last == {"unique": 1, "non_unique": 4}
     keys = {r.msg_key for r in key_records(frame(spark, rows), [cfg]).collect()}
     assert keys == {"org.example:demo-core:1.2.3"}
+
+
+def test_records_without_time_arrive_last(spark):
+    """A key seen only at a missing time is still unique once; missing times sort after all others."""
+    rows = [record('{"k":"a"}', offset=0, seconds=5), record('{"k":"b"}', offset=1, seconds=6),
+            record('{"k":"a"}', offset=2, seconds=7), record('{"k":"c"}', offset=3, seconds=1)]
+    rows += [(None, b'{"k":"c"}', "t", 0, 4, None), (None, b'{"k":"z"}', "t", 0, 5, None),
+             (None, b'{"k":"z"}', "t", 0, 6, None), (None, b'{"x":1}', "t", 0, 7, None)]
+    cfg = TopicConfig("t", ("k",), 10)
+    keyed = key_records(frame(spark, rows), [cfg])
+    lab = {r.offset: r.label for r in labels.classify(keyed).collect()}
+    assert lab == {0: "unique", 1: "unique", 2: "non_unique", 3: "unique", 4: "non_unique",
+                   5: "unique", 6: "non_unique", 7: "unparsed"}
+    occ = {r.offset: r.occurrence for r in labels.running_count(keyed).collect()}
+    assert occ == {0: 1, 1: 1, 2: 2, 3: 1, 4: 2, 5: 1, 6: 2, 7: 1}
+    out = cumulative(window_label_counts(keyed, [cfg])).collect()
+    final = {}
+    for r in sorted(out, key=lambda r: (r.window_end is None, r.window_end)):
+        final[r.type] = r.amount
+    assert final == {"unique": 4, "non_unique": 3, "unparsed": 1}
+    untimed = {r.type: (r.n, r.amount) for r in out if r.window_end is None}
+    assert untimed == {"unique": (1, 4), "non_unique": (2, 3), "unparsed": (1, 1)}
