@@ -34,14 +34,17 @@ def _table(data_dir: str, name: str) -> str:
 
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored topic records with their declared schema."""
     return src.read_topic_records(configure(spark), _table(data_dir, "topic_records"))
 
 
 def stored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived text export with its declared schema."""
     return src.read_archive(configure(spark), _table(data_dir, "archived_records"))
 
 
 def settings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor settings rows with their declared schema."""
     return cfg.read_settings(configure(spark), _table(data_dir, "monitor_settings"))
 
 
@@ -52,10 +55,12 @@ def configs_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def configs(spark: SparkSession, data_dir: str) -> list[cfg.TopicConfig]:
+    """All settings rows as typed configurations."""
     return cfg.load_configs(settings_table(spark, data_dir))
 
 
 def commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumer-group commit log."""
     return configure(spark).read.parquet(_table(data_dir, "group_offsets"))
 
 
@@ -75,16 +80,19 @@ def _topic_config(spark, data_dir, topic):
 
 
 def keyed(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Keyed records (one row per position) of every topic with key paths."""
     return key_records(stored_records(spark, data_dir), cfg.keyed_configs(configs(spark, data_dir)), **kw)
 
 
 # ---------------------------------------------------------------- scans and decoding
 
 def topic_scan(spark, data_dir, topics=None):
+    """Raw records of the selected topics (default all), one row per record position."""
     return src.topic_scan(stored_records(spark, data_dir), topics)
 
 
 def archive_scan(spark, data_dir, topics=None):
+    """Archived text records in the raw-record shape, one row per position."""
     return src.archive_scan(stored_archive(spark, data_dir), topics)
 
 
@@ -93,6 +101,7 @@ def _decoded_narrow(spark, data_dir):
 
 
 def decode_records(spark, data_dir):
+    """Per record: malformed and has_value flags and the decoded key and value as JSON text."""
     d = _decoded_narrow(spark, data_dir)
     return (d.select("topic", "partition", "offset", "malformed", "has_value",
                      F.to_json("key_doc").alias("key_json"), F.to_json("doc").alias("value_json"))
@@ -100,6 +109,7 @@ def decode_records(spark, data_dir):
 
 
 def record_metadata(spark, data_dir):
+    """Per record: whether the decoder keeps metadata (not malformed) and the time in epoch ms."""
     d = _decoded_narrow(spark, data_dir)
     has = ~F.col("malformed")
     return (d.select("topic", "partition", "offset", has.alias("has_metadata"),
@@ -108,6 +118,7 @@ def record_metadata(spark, data_dir):
 
 
 def malformed_frame(stored: DataFrame) -> DataFrame:
+    """Malformed records with raw bytes and the part that failed."""
     d = decode(src.spread_by_position(stored)).filter(F.col("malformed"))
     return (d.select("topic", "partition", "offset", "key", "value",
                      F.when(F.col("key_bad"), F.lit("key")).otherwise(F.lit("value")).alias("part"))
@@ -124,16 +135,19 @@ def malformed_records(spark, data_dir, folder=None):
 # ---------------------------------------------------------------- keys
 
 def extract_paths(spark, data_dir):
+    """Per record and key path: the kind of node the path reaches."""
     nodes = path_nodes(stored_records(spark, data_dir), cfg.keyed_configs(configs(spark, data_dir)))
     return nodes.select("topic", "partition", "offset", F.col("path_index").cast("int"), "path", "kind")
 
 
 def leaf_text(spark, data_dir):
+    """Per record and key path: the text the reached node renders to."""
     nodes = path_nodes(stored_records(spark, data_dir), cfg.keyed_configs(configs(spark, data_dir)))
     return nodes.select("topic", "partition", "offset", F.col("path_index").cast("int"), "text")
 
 
 def path_kind_summary(spark, data_dir):
+    """Per topic, key path and node kind: how many records reach that kind."""
     nodes = path_nodes(stored_records(spark, data_dir), cfg.keyed_configs(configs(spark, data_dir)))
     return (nodes.groupBy("topic", F.col("path_index").cast("int").alias("path_index"), "kind")
             .agg(F.first("path").alias("path"), F.count(F.lit(1)).alias("records"))
@@ -141,42 +155,50 @@ def path_kind_summary(spark, data_dir):
 
 
 def unparsed_keys(spark, data_dir):
+    """Per record: whether its first key component renders empty."""
     k = keyed(spark, data_dir, with_components=True)
     return k.select("topic", "partition", "offset", (F.col("components")[0] == "").alias("unparsed"))
 
 
 def composite_key(spark, data_dir):
+    """Per record: its message key, or the sentinel 'unparsed'."""
     return keyed(spark, data_dir).select("topic", "partition", "offset", "msg_key")
 
 
 # ---------------------------------------------------------------- labels
 
 def running_key_count(spark, data_dir):
+    """Per record: its 1-based position among its topic's records with the same key."""
     return labels.running_count(keyed(spark, data_dir)).select(
         "topic", "partition", "offset", "msg_key", "occurrence")
 
 
 def classify_records(spark, data_dir):
+    """Per record: its label, unique, non_unique or unparsed."""
     return labels.classify(keyed(spark, data_dir)).select("topic", "partition", "offset", "msg_key", "label")
 
 
 def final_label_totals(spark, data_dir):
+    """Per topic and label: the final total the monitor ends with."""
     return labels.final_totals(keyed(spark, data_dir)).select("topic", "type", "amount")
 
 
 def per_partition_label_totals(spark, data_dir):
+    """Labels decided over the whole topic, counted per partition."""
     lab = labels.classify(keyed(spark, data_dir))
     return (labels.label_totals(lab, ["topic", "partition"])
             .select("topic", "partition", "type", F.col("amount").cast("long")))
 
 
 def key_first_seen(spark, data_dir):
+    """Per readable key: its first record, last time and record count."""
     return labels.key_stats(keyed(spark, data_dir)).select(
         "topic", "msg_key", "first_partition", "first_offset", "first_timestamp", "last_timestamp",
         F.col("records").cast("long"))
 
 
 def duplicate_links(spark, data_dir):
+    """Every non-unique record linked to its key's first record."""
     return labels.link_to_first(keyed(spark, data_dir)).select(
         "topic", "partition", "offset", "msg_key", "first_partition", "first_offset")
 
@@ -188,6 +210,7 @@ def _with_raw(spark, data_dir, chosen: DataFrame) -> DataFrame:
 
 
 def dedupe_frame(spark, data_dir):
+    """The first record of every readable key, raw columns and msg_key."""
     lab = labels.classify(keyed(spark, data_dir)).filter(F.col("label") == UNIQUE)
     chosen = lab.select(*src.POSITION, "msg_key")
     return _with_raw(spark, data_dir, chosen).select(*src.RAW_COLUMNS, "msg_key")
@@ -201,17 +224,20 @@ def dedupe_topic(spark, data_dir, folder=None):
 
 
 def quarantine_frame(spark, data_dir):
+    """Every unparsed record with raw bytes and its reason."""
     k = keyed(spark, data_dir, with_reason=True).filter(F.col("msg_key") == UNPARSED)
     return _with_raw(spark, data_dir, k.select(*src.POSITION, "reason")).select(*src.RAW_COLUMNS, "reason")
 
 
 def quarantine_unparsed(spark, data_dir, folder=None):
+    """Unparsed records with their reasons written to a quarantine table, read back."""
     folder = folder or scratch_path(spark, "quarantine")
     sink.write_table(quarantine_frame(spark, data_dir), folder)
     return spark.read.parquet(folder)
 
 
 def unparsed_reasons(spark, data_dir):
+    """Per topic and reason: how many records are unparsed for it."""
     k = keyed(spark, data_dir, with_reason=True).filter(F.col("msg_key") == UNPARSED)
     return k.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("records"))
 
@@ -224,20 +250,24 @@ def _monitored_keyed(spark, data_dir):
 
 
 def tumbling_counts(spark, data_dir):
+    """Per topic, window and label: the window's record count."""
     k, usable = _monitored_keyed(spark, data_dir)
     return window_label_counts(k, usable).select("topic", "window_end", "type", "n")
 
 
 def cumulative_totals(spark, data_dir):
+    """Window counts with each label's running total, the figures the monitor publishes."""
     k, usable = _monitored_keyed(spark, data_dir)
     return cumulative(window_label_counts(k, usable)).select(*MONITOR_COLUMNS)
 
 
 def metric_points(spark, data_dir, measurement=points.DEFAULT_MEASUREMENT):
+    """Each running total as a metric point timed at its window's end."""
     return points.metric_points(cumulative_totals(spark, data_dir), measurement)
 
 
 def line_protocol_lines(spark, data_dir, measurement=points.DEFAULT_MEASUREMENT):
+    """Each metric point rendered as line-protocol text."""
     return points.with_lines(metric_points(spark, data_dir, measurement)).select(
         "topic", "type", "time_ms", "line")
 
@@ -252,6 +282,7 @@ def metrics_sink(spark, data_dir, folder=None, measurement=points.DEFAULT_MEASUR
 
 
 def monitor_batch(spark, data_dir, topic=None):
+    """The whole monitor over one topic (default: the busiest monitorable topic)."""
     config = _topic_config(spark, data_dir, topic)
     if not config.monitorable:
         raise ValueError(f"topic {config.topic!r} needs key paths and a positive emit_seconds")
@@ -260,6 +291,7 @@ def monitor_batch(spark, data_dir, topic=None):
 
 
 def monitor_all_topics(spark, data_dir):
+    """The monitor for every usable settings row, each with its own paths and window."""
     return monitor(stored_records(spark, data_dir), configs(spark, data_dir))
 
 
@@ -287,17 +319,20 @@ def monitor_all_topics_to_sink(spark, data_dir, root=None, measurement=points.DE
 
 
 def bounded_read(spark, data_dir, topic=None, n=DEFAULT_BOUND):
+    """The first n records of a topic in arrival order (-1: all)."""
     topic = topic or busiest_topic(spark, data_dir)
     return src.first_records(src.topic_scan(stored_records(spark, data_dir), [topic]), n)
 
 
 def bounded_monitor(spark, data_dir, topic=None, n=DEFAULT_BOUND):
+    """Final label totals over the first n records of a topic."""
     config = _topic_config(spark, data_dir, topic)
     first = src.first_records(src.topic_scan(stored_records(spark, data_dir), [config.topic]), n)
     return labels.final_totals(key_records(first, [config], dedupe=False))
 
 
 def monitor_backfill(spark, data_dir, topic=None):
+    """The monitor over archived plus live records, each position once (live copy first)."""
     config = _topic_config(spark, data_dir, topic)
     stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
     live = key_records(stored, [config])
@@ -307,6 +342,7 @@ def monitor_backfill(spark, data_dir, topic=None):
 
 
 def monitor_from_group_offsets(spark, data_dir, topic=None, group=None):
+    """Final totals of a fresh start at the consumer group's committed positions."""
     config = _topic_config(spark, data_dir, topic)
     group = group or f"kmon.{config.topic}.monitor"
     records = src.topic_scan(stored_records(spark, data_dir), [config.topic])
@@ -322,24 +358,34 @@ def monitor_from_group_offsets(spark, data_dir, topic=None, group=None):
 # ---------------------------------------------------------------- key reports
 
 def top_repeated_keys(spark, data_dir, k=20):
+    """Each topic's k most repeated readable keys."""
     return reports.top_repeated_keys(keyed(spark, data_dir), k)
 
 
 def repeat_histogram(spark, data_dir):
+    """Per topic: how many keys were carried by exactly n records, for each n."""
     return reports.repeat_histogram(keyed(spark, data_dir)).select(
         "topic", F.col("records").cast("long"), F.col("keys").cast("long"))
 
 
 def duplicate_rate_by_window(spark, data_dir):
+    """Per topic and window: the share of readable records that repeated a key."""
     k, usable = _monitored_keyed(spark, data_dir)
     return reports.duplicate_rate_by_window(labels.classify(k), usable)
 
 
+def key_lifetimes(spark, data_dir):
+    """Per topic, how many readable keys recur over how long (first to last record), in power-of-two buckets."""
+    return reports.key_lifetimes(keyed(spark, data_dir))
+
+
 def key_collisions(spark, data_dir):
+    """Keys reached by different component lists because ':' is not escaped."""
     return reports.key_collisions(keyed(spark, data_dir, with_components=True))
 
 
 def near_duplicate_keys(spark, data_dir):
+    """Keys that differ only by case, surrounding white space or Unicode form."""
     return reports.near_duplicate_keys(keyed(spark, data_dir, with_components=True))
 
 
@@ -357,54 +403,66 @@ def totals_consistency_check(spark, data_dir):
 # ---------------------------------------------------------------- settings and landing
 
 def settings_validation(spark, data_dir):
+    """Settings rows with problems, each with its list of problem codes."""
     return cfg.settings_validation(settings_table(spark, data_dir))
 
 
 def checkpoint_paths(spark, data_dir, default_folder=DEFAULT_CHECKPOINT_FOLDER):
+    """Where each production monitor keeps its state, and with what parallelism."""
     return cfg.checkpoint_paths(settings_table(spark, data_dir), default_folder)
 
 
 def group_positions(spark, data_dir):
+    """Each consumer group's current committed position per partition."""
     return landing.group_positions(commits(spark, data_dir))
 
 
 def partition_extents(spark, data_dir):
+    """Per topic partition: first offset, next offset, record count and time range."""
     # Copies of a position change none of the extents, so the stored rows are read as they are.
     return landing.partition_extents(stored_records(spark, data_dir))
 
 
 def consumer_lag(spark, data_dir):
+    """How far each group's position trails each partition's end, and whether it is valid."""
     return landing.consumer_lag(group_positions(spark, data_dir), partition_extents(spark, data_dir))
 
 
 def offset_duplicates(spark, data_dir):
+    """Positions landed more than once, with their number of copies."""
     return landing.offset_duplicates(stored_records(spark, data_dir))
 
 
 def out_of_order_records(spark, data_dir):
+    """Records whose time is earlier than that of a lower offset in their partition."""
     positions = stored_records(spark, data_dir).select(*src.POSITION, "timestamp").distinct()
     return landing.out_of_order_records(positions)
 
 
 def archive_reconciliation(spark, data_dir):
+    """Per partition: positions in the archive only, live only, both, and differing."""
     return landing.archive_reconciliation(archive_scan(spark, data_dir), topic_scan(spark, data_dir))
 
 
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_distinct_keys(spark, data_dir):
+    """Estimated distinct readable keys per topic, from a fixed-size sketch."""
     return sketches.approx_distinct_keys(keyed(spark, data_dir))
 
 
 def approx_top_repeated_keys(spark, data_dir, s=0.01):
+    """Keys carried by at least a share s of a topic's records, with estimated counts."""
     return sketches.approx_top_repeated_keys(keyed(spark, data_dir), s)
 
 
 def approx_occurrence_percentiles(spark, data_dir):
+    """Approximate percentiles of records per key, per topic."""
     return sketches.approx_occurrence_percentiles(keyed(spark, data_dir))
 
 
 def sampled_duplicate_rate(spark, data_dir, fraction=0.1):
+    """Share of repeated records per topic, estimated from a hash sample of keys."""
     return sketches.sampled_duplicate_rate(keyed(spark, data_dir), fraction)
 
 

@@ -131,10 +131,11 @@ def key_records(raw: DataFrame, configs: list[TopicConfig], keep: list[str] | No
     if with_reason:
         d = d.withColumn("reason", reason_of(F.col("_parts")[0], F.col("msg_key")))
         out.append("reason")
-    result = observe_keys(d.select(*out))
+    result = d.select(*out)
     # Copies of a position are equal in every column, so a distinct over the
-    # narrow keyed rows collapses them with a hash aggregation.
-    return result.distinct() if dedupe else result
+    # narrow keyed rows collapses them with a hash aggregation. The metrics node
+    # sits above it, so every use of these keyed rows shares one shuffle.
+    return observe_keys(result.distinct() if dedupe else result)
 
 
 def observe_keys(keyed: DataFrame) -> DataFrame:
@@ -143,6 +144,9 @@ def observe_keys(keyed: DataFrame) -> DataFrame:
     Besides reporting progress, the metrics node keeps later filters on
     msg_key (readable or unparsed records) above it: pushed further down they
     would inline the whole key expression, JSON parse included, into the filter.
+    It also keeps the optimizer from dropping the position distinct under a
+    duplicate-insensitive aggregate in one branch of a job, which would stop
+    the branches from sharing the keyed rows' shuffle (and parse).
     """
     name = f"keyed_records_{uuid.uuid4().hex[:12]}"
     return keyed.observe(name, F.count(F.lit(1)).alias("rows"),

@@ -112,3 +112,22 @@ def totals_check(monitor_rows: DataFrame, keyed: DataFrame) -> DataFrame:
         ((F.col(UNIQUE) + F.col(NON_UNIQUE) + F.col(UNPARSED)) == F.col("records")).alias("sums_ok"),
         (F.col(UNIQUE) == F.col("distinct_keys")).alias("unique_ok"),
         (F.col("_falls") == 0).alias("monotone_ok"))
+
+
+def key_lifetimes(keyed: DataFrame) -> DataFrame:
+    """How long readable keys keep recurring: keys per topic and lifetime bucket.
+
+    A key's lifetime is the time from its first to its last record; buckets are
+    powers of two in seconds (bucket b holds lifetimes in [2^b - 1, 2^(b+1) - 1)
+    seconds, bucket 0 keys seen within one second). Per-key extremes come from a
+    map-side combined aggregation; the histogram is tiny.
+    """
+    per_key = readable(keyed).groupBy("topic", "msg_key").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    seconds = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1_000_000)
+    bucket = F.floor(F.log2(seconds + 1)).cast("int")
+    return (per_key.filter(F.col("_first").isNotNull())
+            .groupBy("topic", bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("keys"))
+            .select("topic", "bucket", (F.pow(F.lit(2), F.col("bucket")) - 1).cast("long").alias("min_seconds"),
+                    F.col("keys").cast("long")))

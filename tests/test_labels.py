@@ -193,3 +193,21 @@ def test_records_without_time_arrive_last(spark):
     assert final == {"unique": 4, "non_unique": 3, "unparsed": 1}
     untimed = {r.type: (r.n, r.amount) for r in out if r.window_end is None}
     assert untimed == {"unique": (1, 4), "non_unique": (2, 3), "unparsed": (1, 1)}
+
+
+def test_key_lifetimes_match_model(case):
+    import math
+    from firstseen.plans.reports import key_lifetimes
+    _, keyed, plain = case
+    spans = {}
+    for topic, _, _, seconds, key in plain:
+        if key == "unparsed":
+            continue
+        lo, hi = spans.get((topic, key), (seconds, seconds))
+        spans[(topic, key)] = (min(lo, seconds), max(hi, seconds))
+    expected = {}
+    for (topic, _), (lo, hi) in spans.items():
+        b = math.floor(math.log2(hi - lo + 1))
+        expected[(topic, b)] = expected.get((topic, b), 0) + 1
+    got = {(r.topic, r.bucket): r.keys for r in key_lifetimes(keyed).collect()}
+    assert got == expected
