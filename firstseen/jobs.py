@@ -507,5 +507,6 @@ WITH usable AS (
   SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp"
   FROM topic_records WHERE topic = (SELECT topic FROM busiest)
 )
-SELECT * FROM records ORDER BY "timestamp", "partition", "offset" LIMIT 1000
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+FROM records ORDER BY records."timestamp", "partition", "offset" LIMIT 1000
 """

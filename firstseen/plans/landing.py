@@ -117,7 +117,7 @@ def archive_reconciliation(archive_raw: DataFrame, live_raw: DataFrame) -> DataF
 PARTITION_EXTENTS_SQL = """
 SELECT topic, "partition", min("offset") AS log_start_offset, max("offset") + 1 AS log_end_offset,
        CAST(count(DISTINCT "offset") AS BIGINT) AS records,
-       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+       timezone('UTC', min("timestamp")) AS min_timestamp, timezone('UTC', max("timestamp")) AS max_timestamp
 FROM topic_records
 GROUP BY topic, "partition"
 """
@@ -137,7 +137,8 @@ WITH records AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
   FROM records
 )
-SELECT topic, "partition", "offset", "timestamp", prior_max,
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       timezone('UTC', prior_max) AS prior_max,
        epoch_ms(prior_max) - epoch_ms("timestamp") AS delay_ms
 FROM prior
 WHERE "timestamp" < prior_max
@@ -147,7 +148,7 @@ GROUP_POSITIONS_SQL = """
 WITH commits AS (SELECT DISTINCT * FROM group_offsets)
 SELECT group_id, topic, "partition",
        arg_max(committed_offset, (commit_time, committed_offset)) AS committed_offset,
-       max(commit_time) AS commit_time,
+       timezone('UTC', max(commit_time)) AS commit_time,
        CAST(count(*) AS BIGINT) AS commits
 FROM commits
 GROUP BY group_id, topic, "partition"

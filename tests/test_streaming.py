@@ -86,3 +86,15 @@ def test_kafka_options():
     assert opts["kafka.max.partition.fetch.bytes"] == "50000000"
     with pytest.raises(ValueError):
         kafka_options([], "t")
+
+
+def test_bounded_stream_stops_after_n(spark):
+    base = tempfile.mkdtemp(prefix="bounded-")
+    frame(spark, _rows(0, 30)).repartition(3).write.parquet(f"{base}/landing")
+    stream = read_record_stream(spark, f"{base}/landing", max_files_per_trigger=1)
+    q = (sm.bounded_stream(stream, 12).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{base}/ckpt").option("path", f"{base}/out")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert q.exception() is None
+    assert spark.read.parquet(f"{base}/out").count() == 12
