@@ -77,27 +77,26 @@ def classify(keyed: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     return joined.withColumn("label", label_column(F.col("_is_first").isNotNull())).drop("_is_first")
 
 
-def link_to_first(keyed: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def link_to_first(keyed: DataFrame) -> DataFrame:
     """Non-unique records with the position of their key's first record.
 
-    Joined on (topic, msg_key). The stats side has one row per key; adaptive
-    execution splits a hot key's partition on the records side.
+    Built on the range-cut runs of ``running_count``, so every join is on
+    (key, run) and a hot key is spread over as many tasks as it has runs.
     """
-    stats = stats if stats is not None else key_stats(keyed)
-    firsts = stats.select("topic", "msg_key", "first_partition", "first_offset")
-    joined = readable(keyed).join(firsts, ["topic", "msg_key"], "inner")
-    later = ~((F.col("partition") == F.col("first_partition")) & (F.col("offset") == F.col("first_offset")))
-    return joined.filter(later)
+    numbered = running_count(readable(keyed), with_first=True)
+    return numbered.filter(F.col("occurrence") > 1)
 
 
-def running_count(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
+def running_count(keyed: DataFrame, partitions: int | None = None, with_first: bool = False) -> DataFrame:
     """Add ``occurrence``: the 1-based position of each record among its topic's records with the same key.
 
     Records are range-partitioned and sorted on (topic, msg_key, arrival), so a
     hot key is cut into contiguous runs over many tasks. Each run is numbered
     locally; the records of the same key in earlier runs come from a small
     per-(key, run) aggregate with a running sum, joined back on (key, run).
-    Needs the session's checkpoint folder.
+    With ``with_first`` each record also gets ``first_partition`` and
+    ``first_offset`` of its key's first record. Needs the session's checkpoint
+    folder.
     """
     order = [F.col("topic"), F.col("msg_key"), F.col("timestamp").asc_nulls_last(),
              F.col("partition"), F.col("offset")]
@@ -118,7 +117,20 @@ def running_count(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     joined = runs.join(per_run.select("topic", "msg_key", "_run", "_row0", "_before"),
                        ["topic", "msg_key", "_run"])
     occurrence = (F.col("_row") - F.col("_row0") + 1 + F.col("_before")).cast("long")
-    return joined.withColumn("occurrence", occurrence).drop("_run", "_row", "_row0", "_before")
+    counted = joined.withColumn("occurrence", occurrence)
+    if with_first:
+        # The first row of each run is known; a key's first record is the first row of
+        # its earliest run. Spread over the key's runs by a window on that small table,
+        # it joins back on (key, run) like the counts did.
+        heads = counted.filter(F.col("_row") == F.col("_row0")).select(
+            "topic", "msg_key", "_run", "partition", "offset")
+        key_runs = Window.partitionBy("topic", "msg_key").orderBy("_run")
+        heads = heads.select(
+            "topic", "msg_key", "_run",
+            F.first("partition").over(key_runs).alias("first_partition"),
+            F.first("offset").over(key_runs).alias("first_offset"))
+        counted = counted.join(heads, ["topic", "msg_key", "_run"])
+    return counted.drop("_run", "_row", "_row0", "_before")
 
 
 def label_totals(labelled: DataFrame, by: list[str]) -> DataFrame:

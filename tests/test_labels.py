@@ -211,3 +211,17 @@ def test_key_lifetimes_match_model(case):
         expected[(topic, b)] = expected.get((topic, b), 0) + 1
     got = {(r.topic, r.bucket): r.keys for r in key_lifetimes(keyed).collect()}
     assert got == expected
+
+
+def test_links_point_at_the_first_record(case):
+    _, keyed, plain = case
+    first = {}
+    for topic, partition, offset, seconds, key in sorted(plain, key=lambda r: (r[3], r[1], r[2])):
+        first.setdefault((topic, key), (partition, offset))
+    expected = {}
+    for topic, partition, offset, seconds, key in plain:
+        if key != "unparsed" and first[(topic, key)] != (partition, offset):
+            expected[(topic, partition, offset)] = first[(topic, key)]
+    got = {(r.topic, r.partition, r.offset): (r.first_partition, r.first_offset)
+           for r in labels.link_to_first(keyed).collect()}
+    assert got == expected
