@@ -105,7 +105,7 @@ def decode_records(spark, data_dir):
     d = _decoded_narrow(spark, data_dir)
     return (d.select("topic", "partition", "offset", "malformed", "has_value",
                      F.to_json("key_doc").alias("key_json"), F.to_json("doc").alias("value_json"))
-            .dropDuplicates(src.POSITION))
+            .distinct())
 
 
 def record_metadata(spark, data_dir):
@@ -114,7 +114,7 @@ def record_metadata(spark, data_dir):
     has = ~F.col("malformed")
     return (d.select("topic", "partition", "offset", has.alias("has_metadata"),
                      F.when(has, F.unix_millis("timestamp")).alias("timestamp_ms"))
-            .dropDuplicates(src.POSITION))
+            .distinct())
 
 
 def malformed_frame(stored: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def malformed_frame(stored: DataFrame) -> DataFrame:
     d = decode(src.spread_by_position(stored)).filter(F.col("malformed"))
     return (d.select("topic", "partition", "offset", "key", "value",
                      F.when(F.col("key_bad"), F.lit("key")).otherwise(F.lit("value")).alias("part"))
-            .dropDuplicates(src.POSITION))
+            .distinct())
 
 
 def malformed_records(spark, data_dir, folder=None):
@@ -204,9 +204,14 @@ def duplicate_links(spark, data_dir):
 
 
 def _with_raw(spark, data_dir, chosen: DataFrame) -> DataFrame:
-    """Attach raw key and value bytes to chosen record positions (a join on the position)."""
-    raw = src.topic_scan(stored_records(spark, data_dir))
-    return chosen.join(raw, src.POSITION)
+    """Attach raw key and value bytes to chosen record positions.
+
+    One join of the stored rows on the position (the only shuffle of payloads);
+    copies of a position then meet in the same task, and a distinct collapses
+    them without another shuffle.
+    """
+    raw = stored_records(spark, data_dir).select(*src.RAW_COLUMNS)
+    return raw.join(chosen, src.POSITION).distinct()
 
 
 def dedupe_frame(spark, data_dir):

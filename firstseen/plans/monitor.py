@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firstseen.operators.keys import key_records
 from firstseen.operators.windows import cumulative, window_label_counts
-from firstseen.sources.records import POSITION, first_records
+from firstseen.sources.records import RAW_COLUMNS, first_records
 from firstseen.sources.settings import TopicConfig, monitor_configs
 
 MONITOR_COLUMNS = ["topic", "window_end", "type", "n", "amount"]
@@ -41,5 +41,5 @@ def monitor_keyed(keyed: DataFrame, configs: list[TopicConfig]) -> DataFrame:
 
 def bounded_records(raw: DataFrame, topic: str, n: int) -> DataFrame:
     """The first n distinct records of a topic in arrival order (-1: all)."""
-    scoped = raw.filter(F.col("topic") == topic).dropDuplicates(POSITION)
+    scoped = raw.filter(F.col("topic") == topic).select(*RAW_COLUMNS).distinct()
     return first_records(scoped, n)
