@@ -98,3 +98,25 @@ def test_bounded_stream_stops_after_n(spark):
     q.awaitTermination()
     assert q.exception() is None
     assert spark.read.parquet(f"{base}/out").count() == 12
+
+
+def test_only_changed_totals_are_published(spark):
+    """Batches: a, a, b | c (new key only) | a (repeat only): non_unique is published in
+    batches 0 and 2 but not 1, unique in 0 and 1."""
+    import time
+    base = tempfile.mkdtemp(prefix="changed-")
+    batches = [["a", "a", "b"], ["c"], ["a"]]
+    off = 0
+    for keys in batches:
+        rows = []
+        for k in keys:
+            rows.append(record('{"k":"%s"}' % k, offset=off, seconds=off))
+            off += 1
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        time.sleep(1.1)
+    stream = read_record_stream(spark, f"{base}/landing", max_files_per_trigger=1)
+    q = sm.start_totals_query(stream, [CFG], f"{base}/ckpt", sm.changed_totals_writer(f"{base}/out"))
+    q.awaitTermination()
+    assert q.exception() is None
+    got = sorted((r.batch, r.type, r.amount) for r in spark.read.parquet(f"{base}/out").collect())
+    assert got == [(0, "non_unique", 1), (0, "unique", 2), (1, "unique", 3), (2, "non_unique", 2)]
