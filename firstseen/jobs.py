@@ -501,7 +501,7 @@ def key_registry_upsert(spark, data_dir, topic=None, slices=INCREMENTAL_SLICES,
     return incremental.registry(spark, state)
 
 
-# Reference SQL (DuckDB) for bounded_read with its defaults: the busiest monitorable topic, n = 1000.
+# Expected-result SQL (DuckDB) for bounded_read with its defaults: the busiest monitorable topic, n = 1000.
 BOUNDED_READ_SQL = """
 WITH usable AS (
   SELECT topic FROM monitor_settings WHERE len(key_paths) > 0 AND emit_seconds > 0

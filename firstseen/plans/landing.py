@@ -113,7 +113,7 @@ def archive_reconciliation(archive_raw: DataFrame, live_raw: DataFrame) -> DataF
                                         ("archive_only", "live_only", "both", "mismatched")]))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the landing checks.
+# Expected-result SQL (DuckDB, tables as views under their names) for the landing checks.
 PARTITION_EXTENTS_SQL = """
 SELECT topic, "partition", min("offset") AS log_start_offset, max("offset") + 1 AS log_end_offset,
        CAST(count(DISTINCT "offset") AS BIGINT) AS records,

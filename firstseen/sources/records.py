@@ -156,7 +156,7 @@ def with_timestamp_ms(df: DataFrame, column: str = "timestamp") -> Column:
     return F.unix_millis(F.col(column))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the scans.
+# Expected-result SQL (DuckDB, tables as views under their names) for the scans.
 TOPIC_SCAN_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
 FROM topic_records

@@ -169,7 +169,7 @@ def checkpoint_path_for(config: TopicConfig, default_folder: str) -> str:
     return f"file://{folder}monitor-{config.topic}"
 
 
-# Reference SQL (DuckDB) for settings validation and checkpoint paths.
+# Expected-result SQL (DuckDB) for settings validation and checkpoint paths.
 SETTINGS_VALIDATION_SQL = """
 WITH checked AS (
   SELECT topic, list_filter([

@@ -1,4 +1,4 @@
-"""Queries with reference SQL: Spark results equal DuckDB's over the same tables."""
+"""Queries with expected-result SQL: Spark results equal DuckDB's over the same tables."""
 
 from pathlib import Path
 
@@ -26,7 +26,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_expected_sql(spark, data_root, scale, name):
     job, sql = CASES[name]
     folder = str(Path(data_root) / scale)
     got = spark_rows(job(spark, folder))
