@@ -11,5 +11,7 @@ UNPARSED = "unparsed"
 UNIQUE = "unique"
 NON_UNIQUE = "non_unique"
 LABELS = (UNIQUE, NON_UNIQUE, UNPARSED)
+# Records without a time sort after every timed record, at this instant.
+LATEST_TIME = "9999-12-31 23:59:59.999999"
 
-__all__ = ["UNPARSED", "UNIQUE", "NON_UNIQUE", "LABELS"]
+__all__ = ["UNPARSED", "UNIQUE", "NON_UNIQUE", "LABELS", "LATEST_TIME"]

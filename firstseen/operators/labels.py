@@ -18,14 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstseen import NON_UNIQUE, UNIQUE, UNPARSED
+from firstseen import LATEST_TIME, NON_UNIQUE, UNIQUE, UNPARSED
 from firstseen.sources.records import POSITION
 
 
-
 def latest_time():
     """A time after every real record time; records without a time sort there."""
-    return F.lit("9999-12-31 23:59:59.999999").cast("timestamp")
+    return F.lit(LATEST_TIME).cast("timestamp")
 
 
 def arrival_struct():
@@ -35,6 +34,7 @@ def arrival_struct():
 
 
 def readable(keyed: DataFrame) -> DataFrame:
+    """Keyed records whose key is readable (not the sentinel)."""
     return keyed.filter(F.col("msg_key") != UNPARSED)
 
 

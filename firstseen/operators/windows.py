@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstseen import NON_UNIQUE, UNIQUE, UNPARSED
+from firstseen import LATEST_TIME, NON_UNIQUE, UNIQUE, UNPARSED
 from firstseen.sources.settings import TopicConfig
 
 
@@ -54,7 +54,7 @@ def window_label_counts(keyed: DataFrame, configs: list[TopicConfig]) -> DataFra
     per_key_window = (windowed.groupBy("topic", "msg_key", "window_end")
                       .agg(F.count(F.lit(1)).alias("c")))
     # Records without a time fall in a window without an end, published after all others.
-    ordered_end = F.coalesce(F.col("window_end"), F.lit("9999-12-31 23:59:59.999999").cast("timestamp"))
+    ordered_end = F.coalesce(F.col("window_end"), F.lit(LATEST_TIME).cast("timestamp"))
     first_window = F.min(ordered_end).over(Window.partitionBy("topic", "msg_key"))
     marked = per_key_window.withColumn("_first", ordered_end == first_window)
     readable = F.col("msg_key") != UNPARSED

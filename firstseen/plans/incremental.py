@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstseen import NON_UNIQUE, UNIQUE, UNPARSED
+from firstseen import LATEST_TIME, NON_UNIQUE, UNIQUE, UNPARSED
 from firstseen.operators.keys import key_records
 from firstseen.operators.labels import key_stats
 from firstseen.operators.windows import with_window_end
@@ -38,7 +38,7 @@ def _earlier_runs(spark: SparkSession, folder: str, run: int) -> DataFrame | Non
 
 def merge_registry(entries: DataFrame) -> DataFrame:
     """Merge per-run key statistics into one row per key."""
-    order = F.coalesce(F.col("first_timestamp"), F.lit("9999-12-31 23:59:59.999999").cast("timestamp"))
+    order = F.coalesce(F.col("first_timestamp"), F.lit(LATEST_TIME).cast("timestamp"))
     merged = entries.groupBy("topic", "msg_key").agg(
         F.min(F.struct(order.alias("_order"), "first_partition", "first_offset", "first_timestamp")).alias("_f"),
         F.max("last_timestamp").alias("last_timestamp"),
