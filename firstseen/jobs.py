@@ -444,6 +444,14 @@ def out_of_order_records(spark, data_dir):
     return landing.out_of_order_records(positions)
 
 
+def late_record_windows(spark, data_dir):
+    """Per topic and window: records, and those that arrived after their partition reached a later window."""
+    usable = cfg.monitor_configs(configs(spark, data_dir))
+    stored = stored_records(spark, data_dir).filter(F.col("topic").isin([c.topic for c in usable]))
+    positions = stored.select(*src.POSITION, "timestamp").distinct()
+    return landing.late_record_windows(positions, usable)
+
+
 def archive_reconciliation(spark, data_dir):
     """Per partition: positions in the archive only, live only, both, and differing."""
     return landing.archive_reconciliation(archive_scan(spark, data_dir), topic_scan(spark, data_dir))

@@ -171,3 +171,25 @@ SELECT p.group_id, p.topic, p."partition", p.committed_offset, e.log_start_offse
                                THEN p.committed_offset ELSE e.log_start_offset END AS lag
 FROM positions p JOIN extents e USING (topic, "partition")
 """
+
+
+def late_record_windows(records: DataFrame, configs) -> DataFrame:
+    """Per topic and window: records, and those that arrived after their partition had moved on.
+
+    A record is late for its window when a lower offset of the same partition
+    already fell in a later window: a live monitor would have published that
+    later window first, so the late record changes a total after the fact. The
+    running maximum of window ends along each partition's offsets comes from
+    range-cut runs, so a very large partition is spread over many tasks.
+    Columns: topic, window_end, records, late, late_share.
+    """
+    from firstseen.operators.windows import with_window_end
+
+    windowed = with_window_end(records.select(*POSITION, "timestamp"), configs)
+    with_prior = prior_max(windowed, ["topic", "partition"], ["offset"], "window_end", "_prior_end")
+    late = F.col("window_end") < F.col("_prior_end")
+    per_window = with_prior.groupBy("topic", "window_end").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.when(late, 1).otherwise(0)).alias("late"))
+    return per_window.select("topic", "window_end", F.col("records").cast("long"), F.col("late").cast("long"),
+                             (F.col("late") / F.col("records")).cast("double").alias("late_share"))
