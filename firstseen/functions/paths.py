@@ -83,50 +83,41 @@ def _integer_literal(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | big
 
 
-def java_double_text(d: Column) -> Column:
-    """A double as Java prints it: the fewest significant digits that read back as the
-    same double, at least one digit after the point, plain notation for
-    1e-3 <= |x| < 1e7 and d.dddE<n> otherwise (1.5, 100.0, 1.23456785E7, 1.0E-4).
-
-    Candidates are the value correctly rounded to 1..17 significant digits; the
-    first that reads back exactly wins. Intermediate values are bound once with
-    single-element higher-order functions, so the expression stays small. Only
-    non-integer numbers in key paths reach this.
+# A double as Java prints it, in Spark SQL over a bound value x. Candidates are x
+# correctly rounded to 1..17 significant digits; the first that reads back exactly
+# wins. Single-element transforms bind intermediate values once.
+_JAVA_DOUBLE_SQL = """element_at(transform(array({value}), x ->
+  CASE WHEN x IS NULL THEN NULL
+       WHEN isnan(x) OR abs(x) = double('infinity') OR x = 0 THEN cast(x AS string)
+       ELSE element_at(transform(array(named_struct(
+              't', element_at(filter(transform(sequence(0, 16), p -> printf(concat('%.', p, 'e'), x)),
+                                     c -> cast(c AS double) = x), 1))), s ->
+              element_at(transform(array(named_struct(
+                  'ds', concat(regexp_extract(s.t, '^-?([0-9])', 1),
+                               regexp_replace(regexp_extract(s.t, '^-?[0-9][.]?([0-9]*)e', 1), '0+$', '')),
+                  'e', cast(regexp_extract(s.t, 'e([+-][0-9]+)$', 1) AS int))), w ->
+                concat(IF(x < 0, '-', ''),
+                  CASE WHEN abs(x) >= 1e-3 AND abs(x) < 1e7 THEN
+                         CASE WHEN w.e >= 0
+                              THEN concat(rpad(w.ds, w.e + 1, '0'), '.',
+                                          IF(substr(w.ds, w.e + 2) = '', '0', substr(w.ds, w.e + 2)))
+                              ELSE concat('0.', repeat('0', -w.e - 1), w.ds) END
+                       ELSE concat(substr(w.ds, 1, 1), '.', IF(substr(w.ds, 2) = '', '0', substr(w.ds, 2)),
+                                   'E', cast(w.e AS string)) END)), 1)), 1)
+  END), 1)"""
+
+
+def java_double_text(value_sql: str) -> Column:
+    """A double (given as SQL, e.g. a column name) as Java prints it: the fewest
+    significant digits that read back as the same double, at least one digit after
+    the point, plain notation for 1e-3 <= |x| < 1e7 and d.dddE<n> otherwise
+    (1.5, 100.0, 1.23456785E7, 1.0E-4). Only non-integer numbers in key paths
+    reach this.
     """
-    candidates = F.transform(F.sequence(F.lit(0), F.lit(16)),
-                             lambda p: F.call_function("printf", F.concat(F.lit("%."), p, F.lit("e")), d))
-    chosen = F.element_at(F.filter(candidates, lambda c: c.cast("double") == d), 1)
-
-    def render(v):
-        text, x = v["text"], v["x"]
-        digits = F.concat(F.regexp_extract(text, r"^-?([0-9])", 1),
-                          F.regexp_replace(F.regexp_extract(text, r"^-?[0-9]\.?([0-9]*)e", 1), "0+$", ""))
-        exp = F.regexp_extract(text, r"e([+-][0-9]+)$", 1).cast("int")
-
-        def shape(w):
-            ds, e = w["digits"], w["exp"]
-            fraction = F.call_function("substr", ds, e + 2)
-            plain_high = F.concat(F.call_function("rpad", ds, e + 1, F.lit("0")), F.lit("."),
-                                  F.when(fraction == "", F.lit("0")).otherwise(fraction))
-            plain_low = F.concat(F.lit("0."), F.call_function("repeat", F.lit("0"), -e - 1), ds)
-            tail = F.call_function("substr", ds, F.lit(2))
-            scientific = F.concat(F.substring(ds, 1, 1), F.lit("."),
-                                  F.when(tail == "", F.lit("0")).otherwise(tail), F.lit("E"), e.cast("string"))
-            magnitude = F.abs(x)
-            body = (F.when((magnitude >= 1e-3) & (magnitude < 1e7),
-                           F.when(e >= 0, plain_high).otherwise(plain_low))
-                    .otherwise(scientific))
-            return F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body)
-
-        return F.element_at(F.transform(F.array(F.struct(digits.alias("digits"), exp.alias("exp"))), shape), 1)
-
-    rendered = F.element_at(F.transform(F.array(F.struct(chosen.alias("text"), d.alias("x"))), render), 1)
-    return (F.when(d.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(d) | (F.abs(d) == float("inf")) | (d == 0), d.cast("string"))
-            .otherwise(rendered))
-
-
-def text_of(node: Column, type_name: Column) -> Column:
+    return F.expr(_JAVA_DOUBLE_SQL.format(value=value_sql))
+
+
+def text_of(node: Column, type_name: Column, node_name: str) -> Column:
     """Render a node as key text.
 
     missing, object and array give ''; JSON null gives 'null'; strings give their
@@ -136,7 +127,7 @@ def text_of(node: Column, type_name: Column) -> Column:
     """
     kind = kind_of(node, type_name)
     as_text = F.try_variant_get(node, "$", "string")
-    as_double = java_double_text(F.try_variant_get(node, "$", "double"))
+    as_double = java_double_text(f"try_variant_get(`{node_name}`, '$', 'double')")
     return (F.when(kind.isin("missing", "object", "array"), F.lit(""))
             .when(kind == "null", F.lit("null"))
             .when(kind.isin("string", "boolean"), as_text)

@@ -78,7 +78,7 @@ def components(configs: list[TopicConfig]) -> list[Column]:
     """Text of each path index; NULL where the topic has fewer paths."""
     n = max_paths(configs)
     count = path_count(configs)
-    return [F.when(F.lit(i) < count, text_of(F.col(f"_node{i}"), F.col(f"_type{i}")))
+    return [F.when(F.lit(i) < count, text_of(F.col(f"_node{i}"), F.col(f"_type{i}"), f"_node{i}"))
             for i in range(n)]
 
 
@@ -168,7 +168,7 @@ def path_nodes(raw: DataFrame, configs: list[TopicConfig]) -> DataFrame:
             F.lit(i + 1).alias("path_index"),
             path_text(configs, i).alias("path"),
             kind_of(node, typ).alias("kind"),
-            text_of(node, typ).alias("text"))))
+            text_of(node, typ, f"_node{i}").alias("text"))))
     per_record = d.select("topic", "partition", "offset",
                           F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_entries"))
     # The metrics node keeps filters inferred from the explode below it (their

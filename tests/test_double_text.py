@@ -4,7 +4,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from firstseen.functions.paths import java_double_text
 
@@ -39,7 +38,7 @@ def values():
 
 def test_java_double_text(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "d double")
-    got = [r[0] for r in df.select(java_double_text(F.col("d"))).collect()]
+    got = [r[0] for r in df.select(java_double_text("d")).collect()]
     expected = [java_style(v) for v in values]
     bad = [(v, g, e) for v, g, e in zip(values, got, expected) if g != e]
     assert not bad, bad[:10]
