@@ -99,3 +99,22 @@ def test_percentiles_rank_bound(spark, data):
         k = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.value]
         assert any(abs(rank - r.p * k) <= max(1, math.ceil(0.01 * k)) for rank in ranks)
+
+
+def test_partition_and_reason_totals_add_up(spark, data):
+    final = {(r.topic, r.type): r.amount for r in jobs.final_label_totals(spark, data).collect()}
+    per_partition = {}
+    for r in jobs.per_partition_label_totals(spark, data).collect():
+        per_partition[(r.topic, r.type)] = per_partition.get((r.topic, r.type), 0) + r.amount
+    assert per_partition == final
+    reasons = {}
+    for r in jobs.unparsed_reasons(spark, data).collect():
+        reasons[r.topic] = reasons.get(r.topic, 0) + r.records
+    assert reasons == {t: a for (t, k), a in final.items() if k == "unparsed"}
+    histogram = {}
+    for r in jobs.repeat_histogram(spark, data).collect():
+        keys, records = histogram.get(r.topic, (0, 0))
+        histogram[r.topic] = (keys + r.keys, records + r.keys * r.records)
+    for topic, (keys, records) in histogram.items():
+        assert keys == final[(topic, "unique")]
+        assert records == final[(topic, "unique")] + final.get((topic, "non_unique"), 0)
