@@ -45,6 +45,7 @@ def _by_topic(configs: list[TopicConfig], build) -> Column:
 
 
 def max_paths(configs: list[TopicConfig]) -> int:
+    """The largest number of key paths of any topic."""
     return max((len(c.key_paths) for c in configs), default=0)
 
 
@@ -66,10 +67,12 @@ def with_key_nodes(decoded: DataFrame, configs: list[TopicConfig]) -> DataFrame:
 
 
 def path_count(configs: list[TopicConfig]) -> Column:
+    """Per record, the number of key paths of its topic."""
     return _by_topic(configs, lambda c: (len(c.key_paths), F.lit(len(c.key_paths)))).cast("int")
 
 
 def path_text(configs: list[TopicConfig], i: int) -> Column:
+    """Per record, the text of its topic's key path i (NULL beyond its paths)."""
     return _by_topic(configs, lambda c: (c.key_paths[i], F.lit(c.key_paths[i]))
                      if i < len(c.key_paths) else None)
 

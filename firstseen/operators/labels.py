@@ -57,6 +57,7 @@ def key_stats(keyed: DataFrame) -> DataFrame:
 
 
 def label_column(first_flag) -> F.Column:
+    """unparsed for the sentinel key, unique where ``first_flag`` holds, else non_unique."""
     return (F.when(F.col("msg_key") == UNPARSED, F.lit(UNPARSED))
             .when(first_flag, F.lit(UNIQUE))
             .otherwise(F.lit(NON_UNIQUE)))

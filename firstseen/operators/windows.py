@@ -35,6 +35,7 @@ def emit_seconds_column(configs: list[TopicConfig]) -> Column:
 
 
 def with_window_end(keyed: DataFrame, configs: list[TopicConfig]) -> DataFrame:
+    """Add ``window_end``: the end of the record's window of its topic's emit interval."""
     return keyed.withColumn("window_end", window_end(F.col("timestamp"), emit_seconds_column(configs)))
 
 

@@ -50,6 +50,7 @@ class TopicConfig:
 
 
 def read_settings(spark: SparkSession, path: str) -> DataFrame:
+    """Read monitor settings with their declared schema."""
     return spark.read.schema(SETTINGS_SCHEMA).parquet(path)
 
 
@@ -82,6 +83,7 @@ def monitor_configs(configs: list[TopicConfig]) -> list[TopicConfig]:
 
 
 def config_for(configs: list[TopicConfig], topic: str) -> TopicConfig:
+    """The configuration of one topic; KeyError when it has no settings row."""
     for c in configs:
         if c.topic == topic:
             return c
@@ -165,6 +167,7 @@ def checkpoint_paths(settings: DataFrame, default_folder: str) -> DataFrame:
 
 
 def checkpoint_path_for(config: TopicConfig, default_folder: str) -> str:
+    """The checkpoint path of one configuration, derived as ``checkpoint_paths`` does."""
     folder = config.checkpoint_folder if config.checkpoint_folder is not None else default_folder
     return f"file://{folder}monitor-{config.topic}"
 
