@@ -20,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     while seen[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = _down(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        links = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = _down(moved.unionByName(least.withColumnRenamed("least", "b"))).checkpoint()

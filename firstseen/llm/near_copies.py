@@ -23,7 +23,7 @@ from firstseen.llm.groups import components, local_components
 
 PLACES = 64       # minimum hashes in a sketch
 BUCKET = 1000     # larger buckets are split again
-DEPTH = 12        # splits after which a bucket's texts share so much that they form one candidate group
+DEPTH = 4         # splits after which a bucket's texts share so much that they form one candidate group
 BLOCK = 2_000_000  # shingles of a block in the exact comparison
 
 _RNG = np.random.default_rng(20)
@@ -118,22 +118,22 @@ def _candidates(sketches: DataFrame, similarity: float, recall: float) -> DataFr
     least = math.floor(PLACES * similarity - 4 * math.sqrt(PLACES * similarity * (1 - similarity)))
     schema = "path long, id long"
     buckets = sketches.mapInArrow(partial(_first_buckets, runs=runs, similarity=similarity), schema)
-    links = None
+    small = links = None
     for depth in range(DEPTH + 1):
         sizes = buckets.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1")
         sized = buckets.join(sizes, "path").checkpoint()
-        small = sized.where(F.col("n") <= BUCKET).join(sketches, "id")
-        own = (small.groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members")).select("members")
-               .mapInArrow(partial(_compare_buckets, least=least), "a long, b long"))
-        large = sized.where(F.col("n") > BUCKET)
-        last = depth == DEPTH or large.isEmpty()
-        if last:
-            own = own.unionByName(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
-        links = own if links is None else links.unionByName(own)
-        if last:
-            return links
-        buckets = large.join(sketches, "id").select("path", "id", "sketch").mapInArrow(
-            partial(_next_buckets, similarity=similarity), schema)
+        own, large = sized.where(F.col("n") <= BUCKET).select("path", "id"), sized.where(F.col("n") > BUCKET)
+        small = own if small is None else small.unionByName(own)
+        if large.isEmpty():
+            break
+        if depth == DEPTH:
+            links = large.select(F.col("id").alias("a"), F.col("least").alias("b"))
+        else:
+            buckets = large.join(sketches, "id").select("path", "id", "sketch").mapInArrow(
+                partial(_next_buckets, similarity=similarity), schema)
+    compared = (small.join(sketches, "id").groupBy("path").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
+                .select("members").mapInArrow(partial(_compare_buckets, least=least), "a long, b long"))
+    return compared if links is None else compared.unionByName(links)
 
 
 def _sets(batches, size: int):
