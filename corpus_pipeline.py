@@ -17,18 +17,11 @@ from firstseen.llm.leaks import find_leaks
 from firstseen.llm.near_copies import near_copies
 from firstseen.llm.personal_data import find_personal_data, mask
 from firstseen.llm.quality import fit_quality, quality_of
-from firstseen.session import scratch_path
+from firstseen.llm.store import stored
 
 LEAST_QUALITY = 0.3
 
 
-def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """The rows as a written table, whose size lets the planner choose how to join it."""
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def rate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents of low quality; null and empty texts are rated as one empty line."""
     field, share = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -38,20 +31,20 @@ def rate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document of smallest doc_id of every group of near copies, and those without a doc_id."""
     copies = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(_stored(spark, copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that repeat a passage of the benchmark."""
     leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(_stored(spark, leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind; n_chars follows where it is a column."""
     found = find_personal_data(docs).where("doc_id is not null and size(spans) > 0")
     found = found.groupBy("doc_id").agg(F.min("spans").alias("_spans"))
-    masked = docs.join(_stored(spark, found, "personal-data").withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    masked = docs.join(stored(found, "personal-data").withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
     masked = masked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(mask("text", "_spans")))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
@@ -76,5 +69,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = _stored(spark, stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, folder)

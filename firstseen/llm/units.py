@@ -26,12 +26,15 @@ KEPT = 1_500_000
 def cut(column: pa.Array) -> W.Words:
     """The units of every text; together they hold every byte."""
     raw, offsets = W.utf8(column)
+    # Characters that begin with C3 are letters but for two signs, and none is white space.
+    latin = np.zeros(len(raw), bool)
+    latin[1:] = (raw[:-1] == 0xC3) & (raw[1:] != 0x97) & (raw[1:] != 0xB7)
     begins = _BREAK[raw]
-    begins[1:] &= ~_MAYBE_SPACE[raw[:-1]]
+    begins[1:] &= ~_MAYBE_SPACE[raw[:-1]] | latin[:-1]
     letter = _LETTER[raw]
     # A lone line break is a piece of its own, and marks never join the letters before them.
     begins[2:] |= letter[2:] & (raw[1:-1] == 0x0A) & begins[1:-1]
-    begins[1:] |= letter[:-1] & _MARK[raw[1:]]
+    begins[1:] |= (letter | latin)[:-1] & _MARK[raw[1:]]
     begins[offsets[:-1][offsets[:-1] < len(raw)]] = True
     start = np.flatnonzero(begins)
     end = np.append(start[1:], len(raw)) if len(start) else start

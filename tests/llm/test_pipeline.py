@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline
+from firstseen.llm.store import stored
 
 
 def test_stages_keep_clean_documents(spark, data_root):
@@ -8,7 +9,7 @@ def test_stages_keep_clean_documents(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline._stored(spark, stage(spark, docs, folder), "test-stage")
+        docs = stored(stage(spark, docs, folder), "test-stage")
         assert docs.columns == columns
         assert 0.7 * before <= docs.count() <= before, name
         before = docs.count()
