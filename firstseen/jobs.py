@@ -399,7 +399,7 @@ def totals_consistency_check(spark, data_dir):
     k, usable = _monitored_keyed(spark, data_dir)
     rows = monitor_keyed(k, usable)
     result = reports.totals_check(rows, k)
-    bad = result.filter(~(F.col("sums_ok") & F.col("unique_ok") & F.col("monotone_ok"))).limit(20).collect()
+    bad = result.filter(~(F.col("sums_ok") & F.col("unique_ok") & F.col("monotone_ok"))).select("topic").collect()
     if bad:
         raise AssertionError(f"published totals break a law for topics {[r['topic'] for r in bad]}")
     return result
@@ -484,26 +484,29 @@ def sampled_duplicate_rate(spark, data_dir, fraction=0.1):
 INCREMENTAL_SLICES = 4
 
 
-def incremental_monitor_batch(spark, data_dir, topic=None, slices=INCREMENTAL_SLICES, state=None):
-    """Monitor the topic slice by slice, each run reading only its slice plus stored state."""
+def incremental_monitor_batch(spark, data_dir, topic=None, cuts=None, state=None):
+    """Monitor the topic slice by slice, each run reading only its slice plus stored state.
+
+    ``cuts`` are times in epoch seconds, multiples of the window; by default they split the
+    records evenly.
+    """
     config = _topic_config(spark, data_dir, topic)
     state = state or scratch_path(spark, "incremental")
     stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
-    cuts = incremental.slice_cuts(stored, config, slices)
+    cuts = incremental.slice_cuts(stored, config, INCREMENTAL_SLICES) if cuts is None else sorted(cuts)
     for i in range(len(cuts) + 1):
         incremental.run_slice(spark, incremental.slice_of(stored, cuts, i), config, state, i)
-    return spark.read.parquet(f"{state}/rows").select(*MONITOR_COLUMNS)
+    # A state folder used before may hold more runs.
+    return spark.read.parquet(f"{state}/rows").filter(F.col("run") <= len(cuts)).select(*MONITOR_COLUMNS)
 
 
-def key_registry_upsert(spark, data_dir, topic=None, slices=INCREMENTAL_SLICES, state=None):
-    """Merge the topic's slices one after another into the stored key registry, then merge the
-    last slice once more (a repeated run changes nothing) and return the registry."""
+def key_registry_upsert(spark, data_dir, topic=None, cuts=None, state=None):
+    """Merge the topic's slices one after another into the stored key registry and return it."""
     config = _topic_config(spark, data_dir, topic)
     state = state or scratch_path(spark, "registry")
     stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
-    cuts = incremental.slice_cuts(stored, config, slices)
-    runs = list(range(len(cuts) + 1)) + [len(cuts)]
-    for i in runs:
+    cuts = incremental.slice_cuts(stored, config, INCREMENTAL_SLICES) if cuts is None else sorted(cuts)
+    for i in range(len(cuts) + 1):
         keyed_slice = key_records(incremental.slice_of(stored, cuts, i), [config])
         incremental.upsert_registry(spark, keyed_slice, state, i)
     return incremental.registry(spark, state)

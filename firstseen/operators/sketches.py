@@ -22,6 +22,10 @@ PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 PERCENTILE_ACCURACY = 10_000
 
 
+# The most keys that Spark's frequent-items sketch tracks.
+MOST_TRACKED = 1_000_000
+
+
 def approx_distinct_keys(keyed: DataFrame) -> DataFrame:
     """Estimated number of distinct readable keys per topic (a mergeable HyperLogLog sketch).
 
@@ -42,7 +46,9 @@ def approx_top_repeated_keys(keyed: DataFrame, s: float = 0.01) -> DataFrame:
     if not 0 < s < 1:
         raise ValueError("s must lie between 0 and 1")
     k = math.ceil(2 / s)
-    tracked = min(1_000_000, max(10_000, math.ceil(70 / s)))
+    tracked = max(10_000, math.ceil(70 / s))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"s must be at least {70 / MOST_TRACKED}: the sketch tracks {MOST_TRACKED} keys at most")
     per_topic = readable(keyed).groupBy("topic").agg(
         F.expr(f"approx_top_k(msg_key, {k}, {tracked})").alias("_items"),
         F.count(F.lit(1)).alias("_n"))

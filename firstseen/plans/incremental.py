@@ -22,6 +22,7 @@ from firstseen.operators.keys import key_records
 from firstseen.operators.labels import key_stats
 from firstseen.operators.windows import with_window_end
 from firstseen.plans.monitor import MONITOR_COLUMNS
+from firstseen.session import read_if_present
 from firstseen.sources.settings import TopicConfig
 
 REGISTRY_COLUMNS = ["topic", "msg_key", "first_partition", "first_offset", "first_timestamp",
@@ -29,11 +30,8 @@ REGISTRY_COLUMNS = ["topic", "msg_key", "first_partition", "first_offset", "firs
 
 
 def _earlier_runs(spark: SparkSession, folder: str, run: int) -> DataFrame | None:
-    try:
-        df = spark.read.option("basePath", folder).parquet(f"{folder}/run=*")
-    except Exception:
-        return None
-    return df.filter(F.col("run") < run).drop("run")
+    df = read_if_present(spark, folder, "run=*")
+    return None if df is None else df.filter(F.col("run") < run).drop("run")
 
 
 def merge_registry(entries: DataFrame) -> DataFrame:
@@ -113,20 +111,14 @@ def run_slice(spark: SparkSession, raw_slice: DataFrame, config: TopicConfig, st
 
 
 def slice_cuts(raw: DataFrame, config: TopicConfig, slices: int) -> list[int]:
-    """Cut times (epoch seconds, multiples of the window) that split the topic's time range."""
-    bounds = raw.agg(F.min(F.unix_seconds("timestamp")).alias("lo"),
-                     F.max(F.unix_seconds("timestamp")).alias("hi")).first()
-    lo, hi, width = bounds["lo"], bounds["hi"], int(config.emit_seconds)
-    if lo is None:
-        return []
-    step = max(width, ((hi - lo) // slices // width) * width)
-    first = (lo // width + 1) * width
-    cuts = []
-    t = first + step - width
-    while t <= hi and len(cuts) < slices - 1:
-        cuts.append(t)
-        t += step
-    return cuts
+    """Cut times (epoch seconds, multiples of the window) that split the topic's records evenly.
+
+    A few records with a far-off time move no cut.
+    """
+    width = int(config.emit_seconds)
+    shares = [k / slices for k in range(1, slices)]
+    found = raw.agg(F.percentile_approx(F.unix_seconds("timestamp"), shares, 10_000)).first()[0] if shares else None
+    return sorted({(t // width + 1) * width for t in found or []})
 
 
 def slice_of(raw: DataFrame, cuts: list[int], i: int) -> DataFrame:

@@ -8,11 +8,9 @@ with records: n (the window's count) and amount (the label's running total).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firstseen.operators.keys import key_records
 from firstseen.operators.windows import cumulative, window_label_counts
-from firstseen.sources.records import RAW_COLUMNS, first_records
 from firstseen.sources.settings import TopicConfig, monitor_configs
 
 MONITOR_COLUMNS = ["topic", "window_end", "type", "n", "amount"]
@@ -27,19 +25,6 @@ def monitor(raw: DataFrame, configs: list[TopicConfig]) -> DataFrame:
     return cumulative(window_label_counts(keyed, usable)).select(*MONITOR_COLUMNS)
 
 
-def monitor_topic(raw: DataFrame, config: TopicConfig) -> DataFrame:
-    """Run the monitor over one topic's records with its settings."""
-    if not config.monitorable:
-        raise ValueError(f"topic {config.topic!r} needs key paths and a positive emit_seconds")
-    return monitor(raw.filter(F.col("topic") == config.topic), [config])
-
-
 def monitor_keyed(keyed: DataFrame, configs: list[TopicConfig]) -> DataFrame:
     """The windowed part of the monitor over records that already carry msg_key."""
     return cumulative(window_label_counts(keyed, configs)).select(*MONITOR_COLUMNS)
-
-
-def bounded_records(raw: DataFrame, topic: str, n: int) -> DataFrame:
-    """The first n distinct records of a topic in arrival order (-1: all)."""
-    scoped = raw.filter(F.col("topic") == topic).select(*RAW_COLUMNS).distinct()
-    return first_records(scoped, n)

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC session time for window ends and point times,
 # and "the last repeated JSON field wins" when decoding messages.
@@ -92,6 +93,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def read_if_present(spark: SparkSession, folder: str, part: str) -> DataFrame | None:
+    """Parquet files under ``folder/part`` (a pattern), or None when there are none yet.
+
+    Anything else that keeps them from being read is an error: state that cannot be read must
+    not count as no state.
+    """
+    try:
+        return spark.read.option("basePath", folder).parquet(f"{folder}/{part}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

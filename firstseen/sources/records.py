@@ -9,6 +9,7 @@ with one row per record position ``(topic, partition, offset)``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,37 +124,41 @@ def read_record_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
-def kafka_options(brokers: list[str], topic: str, group_prefix: str | None = None,
-                  max_partition_fetch_bytes: int = 50_000_000) -> dict[str, str]:
-    """Options for ``readStream.format("kafka")`` that read one topic from the earliest offset."""
+def kafka_options(brokers: list[str], topics: str | list[str], group_prefix: str | None = None,
+                  max_partition_fetch_bytes: int = 50_000_000, starting_offsets: str | dict = "earliest",
+                  max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True) -> dict[str, str]:
+    """Options for ``readStream.format("kafka")`` over one or more topics.
+
+    ``starting_offsets`` is ``earliest``, ``latest`` or offsets by topic and partition, as
+    ``{"topic": {"0": 42}}``. ``max_offsets_per_trigger`` bounds a micro-batch. Records that the
+    brokers no longer hold fail the query unless ``fail_on_data_loss`` is off.
+    """
+    topics = [topics] if isinstance(topics, str) else list(topics)
     if not brokers:
         raise ValueError("at least one broker is required")
-    if not topic:
+    if not topics or not all(topics):
         raise ValueError("a topic is required")
     opts = {
         "kafka.bootstrap.servers": ",".join(brokers),
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "subscribe": ",".join(topics),
+        "startingOffsets": starting_offsets if isinstance(starting_offsets, str) else json.dumps(starting_offsets),
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
         "kafka.max.partition.fetch.bytes": str(max_partition_fetch_bytes),
     }
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix
     return opts
 
 
-def read_kafka_stream(spark: SparkSession, brokers: list[str], topic: str,
-                      group_prefix: str | None = None) -> DataFrame:
-    """Read one Kafka topic as a stream of raw records (needs the Kafka connector on the classpath)."""
-    stream = (spark.readStream.format("kafka")
-              .options(**kafka_options(brokers, topic, group_prefix))
-              .load())
-    return stream.select(*RAW_COLUMNS)
+def read_kafka_stream(spark: SparkSession, brokers: list[str], topics: str | list[str], **options) -> DataFrame:
+    """Read Kafka topics as a stream of raw records (needs the Kafka connector on the classpath).
 
-
-def with_timestamp_ms(df: DataFrame, column: str = "timestamp") -> Column:
-    """Record time as epoch milliseconds (-1 ms stays -1)."""
-    return F.unix_millis(F.col(column))
+    ``options`` are those of ``kafka_options``.
+    """
+    stream = spark.readStream.format("kafka").options(**kafka_options(brokers, topics, **options)).load()
+    return stream.select(*RAW_COLUMNS)
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the scans.
@@ -169,15 +174,16 @@ FROM archived_records
 """
 
 
-def spread_by_position(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a narrow scan over the cluster before expensive per-record work (JSON parsing).
+# Session setting: spread scans over this many tasks before records are parsed.
+SCAN_PARTITIONS = "spark.firstseen.scanPartitions"
+
 
-    A scan of few large files can yield fewer tasks than there are cores. Only
-    then are the rows hash-partitioned by record position; copies of a position
-    meet in one task, so a later distinct by position needs no second shuffle.
-    A wide scan is returned unchanged, so large inputs pay no extra shuffle.
+def spread_by_position(df: DataFrame) -> DataFrame:
+    """Spread a scan by record position where the session asks for it (``SCAN_PARTITIONS``).
+
+    Few large files can give fewer tasks than there are cores, and parsing then takes longer than
+    a shuffle of the payloads. Without the setting the scan stays as it is. Copies of a position
+    meet in one task either way the rows are spread.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *POSITION)
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions), *POSITION) if partitions else df

@@ -21,10 +21,6 @@ SETTINGS_SCHEMA = T.StructType([
     T.StructField("production", T.BooleanType()),
 ])
 
-# Settings are job configuration, one row per monitored topic. They are read on
-# the driver to build per-topic column expressions; this bound keeps that safe.
-MAX_TOPICS = 10_000
-
 
 @dataclass(frozen=True)
 class TopicConfig:
@@ -41,7 +37,8 @@ class TopicConfig:
 
     @property
     def has_keys(self) -> bool:
-        return len(self.key_paths) > 0
+        """Usable key paths; a row with a null path has none, and ``settings_validation`` reports it."""
+        return len(self.key_paths) > 0 and None not in self.key_paths
 
     @property
     def monitorable(self) -> bool:
@@ -55,10 +52,8 @@ def read_settings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_configs(settings: DataFrame) -> list[TopicConfig]:
-    """Read the settings rows to the driver as typed configurations (bounded by MAX_TOPICS)."""
-    rows = settings.limit(MAX_TOPICS + 1).collect()
-    if len(rows) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} settings rows; split the monitor by topic group")
+    """Read the settings rows to the driver as typed configurations : one row for each monitored topic."""
+    rows = settings.collect()
     out = []
     for r in rows:
         out.append(TopicConfig(
@@ -91,7 +86,7 @@ def config_for(configs: list[TopicConfig], topic: str) -> TopicConfig:
 
 
 def _blank(c):
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"(?U)\S")
 
 
 # Problem codes, in the order they are reported.

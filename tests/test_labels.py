@@ -90,18 +90,12 @@ def test_final_totals_and_links(case):
     assert len(links) == sum(1 for v in lab.values() if v == "non_unique")
 
 
-def test_repeated_keys_example(spark):
-    """50 repeated, 25 broken and 50 distinct messages."""
-    rows = []
-    for i in range(50):
-        rows.append(record('{"key":{"key1":"same","key2":"same"}}', offset=i, seconds=i))
-    for i in range(25):
-        rows.append(record('{"key2":{}}', offset=50 + i, seconds=50 + i))
-    for i in range(50):
-        rows.append(record('{"key":{"key1":"id%d","key2":"same"}}' % i, offset=75 + i, seconds=75 + i))
-    cfg = TopicConfig("t", ("key.key1", "key.key2"), 5)
+def test_shares_of_new_repeated_and_broken_records(spark):
+    """Four orders in turn, each third record cut short."""
+    rows = [record('{"order":{"no":%d}}' % (i % 4) if i % 3 else '{"order":{"no"', offset=i, seconds=i) for i in range(24)]
+    cfg = TopicConfig("t", ("order.no",), 10)
     totals = {r["type"]: r["amount"] for r in labels.final_totals(key_records(frame(spark, rows), [cfg])).collect()}
-    assert totals == {"unique": 51, "non_unique": 49, "unparsed": 25}
+    assert totals == {"unique": 4, "non_unique": 12, "unparsed": 8}
 
 
 def test_window_sequence_example(spark):
@@ -144,33 +138,19 @@ def test_top_keys_match_a_full_sort(case, spark):
     assert got == sorted(expected)
 
 
-def test_nested_message_repeated(spark):
-    """The same nested release message sent five times (all values invented for the test)."""
+def test_keys_deep_inside_messages(spark):
+    """Builds that differ outside their key fields share a key; list elements and escapes are reached."""
     import json
-    inner = {"date": 1700000000, "groupId": "org.example", "artifactId": "demo-core", "version": "1.2.3"}
-    message = {
-        "input": {"input": inner, "plugin_version": "0.1.0", "consumed_at": 1700000100,
-                  "payload": {"date": 1700000000, "repoUrl": "https://git.example.invalid/demo.git",
-                              "forge": "mvn", "groupId": "org.example", "artifactId": "demo-core",
-                              "dependencyData": {"dependencyManagement": {"dependencies": []},
-                                                 "dependencies": [{"versionConstraints": [
-                                                     {"isUpperHardRequirement": False, "lowerBound": "1.0"}],
-                                                     "groupId": "org.dep", "artifactId": "dep", "optional": False}]},
-                              "version": "1.2.3", "packagingType": "jar"},
-                  "host": "worker-1", "created_at": 1700000050, "plugin_name": "Metadata"},
-        "plugin_version": "0.2.0", "consumed_at": 1700000200,
-        "payload": {"link": "/callgraphs/demo.json", "dir": "/data/demo"},
-        "host": "worker-2", "created_at": 1700000150, "plugin_name": "CallGraph",
-    }
-    rows = [record(json.dumps(message), topic="test", offset=i, seconds=i * 2) for i in range(5)]
-    cfg = TopicConfig("test", ("input.input.groupId", "input.input.artifactId", "input.input.version"), 5)
-    out = monitor(frame(spark, rows), [cfg]).collect()
-    last = {}
-    for r in sorted(out, key=lambda r: r.window_end):
-        last[r.type] = r.amount
-    assert last == {"unique": 1, "non_unique": 4}
-    keys = {r.msg_key for r in key_records(frame(spark, rows), [cfg]).collect()}
-    assert keys == {"org.example:demo-core:1.2.3"}
+
+    # Build notices made up for the test.
+    def notice(step, name, log):
+        return json.dumps({"build": {"steps": [{"took": 3}, {"name": name, "log/file": log}]}, "step": step})
+
+    rows = [record(notice(i, name, "a.log"), topic="builds", offset=i, seconds=i)
+            for i, name in enumerate(["pack", "test", "pack", "pack"])]
+    cfg = TopicConfig("builds", ("build.steps.1.name", "build.steps.1.log~1file"), 60)
+    assert sorted(r.msg_key for r in key_records(frame(spark, rows), [cfg]).collect()) == ["pack:a.log"] * 3 + ["test:a.log"]
+    assert {r.type: r.amount for r in monitor(frame(spark, rows), [cfg]).collect()} == {"unique": 2, "non_unique": 2}
 
 
 def test_records_without_time_arrive_last(spark):
