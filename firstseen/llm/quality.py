@@ -106,7 +106,10 @@ def _marginals(pull: np.ndarray, together: float, first: np.ndarray) -> tuple[np
 
 def fit(texts: list[str], good: list[int]) -> Field:
     """The field whose labels are likeliest for the texts, by gradient steps on all of them."""
-    table, _, first = lines(pa.array(texts, pa.string()))
+    sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    found = [lines(part.column("text")) for part in W.slices([sample], size=1_000_000)]
+    table = np.concatenate([own for own, _, _ in found])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(at) for _, _, at in found]))])
     mean, scale = table.mean(axis=0), table.std(axis=0) + 1e-6
     x = np.concatenate([np.clip((table - mean) / scale, -6, 6), np.ones((len(table), 1))], axis=1)
     counts = np.diff(first)
