@@ -51,10 +51,10 @@ class Ranks:
         self.keys[depth, slot] = key[order]
         self.values[depth, slot] = rank[order]
         self.pattern = regex.compile(PATTERN)
-        self.units = UnitTable(self.encode)
         size = max(self.token) + 1
         self.spelled = _Strings([self.token.get(k, b"") for k in range(size)])
         self.digits = _Strings([b"%d," % k for k in range(size)])
+        self.units = UnitTable(self.encode, self.spelled.sizes)
 
     @staticmethod
     def _slot(key: np.ndarray) -> np.ndarray:

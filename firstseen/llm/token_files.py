@@ -133,7 +133,11 @@ def _units(file: str) -> UnitTable:
         tokenizer = Tokenizer.from_str(file)
         tokenizer.encode_special_tokens = True
         _LOADED.clear()
-        _LOADED[key] = UnitTable(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        vocabulary = tokenizer.get_vocab()
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():  # a byte-level token has a character for each byte
+            widths[number] = len(token)
+        _LOADED[key] = UnitTable(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], widths)
     return _LOADED[key]
 
 

@@ -21,6 +21,7 @@ _BREAK = W.byte_set((0x0A, 0x0A), (0x20, 0x20))
 _LETTER = W.byte_set((0x41, 0x5A), (0x61, 0x7A))
 _MARK = W.byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 KEPT = 1_500_000
+JOINED = 64  # units encoded as one text, at most
 
 
 def cut(column: pa.Array) -> W.Words:
@@ -42,16 +43,38 @@ def cut(column: pa.Array) -> W.Words:
 
 
 class UnitTable:
-    """Ids of the units seen so far. ``encode`` turns a list of texts into lists of ids."""
+    """Ids of the units seen so far.
 
-    def __init__(self, encode: Callable[[list[str]], list]):
-        self.encode = encode
+    ``encode`` turns a list of texts into a list of ids for each; ``widths`` are the bytes of every id.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list], widths: np.ndarray):
+        self.encode, self.widths = encode, widths
         self._clear()
 
     def _clear(self) -> None:
         self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
+    def _encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some units in a row, and how many each unit has.
+
+        A unit that begins with a space can follow one that does not end with white space, so such
+        units are encoded as one text, which costs less than a text for each.
+        """
+        size = end - start
+        ends = np.cumsum(size)
+        raw = data[W.spread(start, size)].tobytes()
+        alone = np.ones(len(start), bool)
+        alone[1:] = (data[start[1:]] != 0x20) | _MAYBE_SPACE[data[end[:-1] - 1]]
+        alone[::JOINED] = True
+        cuts = [*(ends - size)[alone].tolist(), len(raw)]
+        ids = np.concatenate([np.asarray(x, np.int32) for x in self.encode([raw[i:j].decode() for i, j in zip(cuts, cuts[1:])])])
+        reached = np.cumsum(self.widths[ids])
+        if reached[-1] != len(raw):
+            raise ValueError("the tokenizer does not keep every byte of a text")
+        return ids, np.diff(np.searchsorted(reached, ends, "right"), prepend=0)
+
     def find(self, units: W.Words) -> tuple[np.ndarray, np.ndarray]:
         """For every unit, where its ids begin in ``ids`` and how many they are."""
         key = W.hashes(units.data, units.start, units.end)
@@ -61,12 +84,13 @@ class UnitTable:
         at = np.searchsorted(self.keys, distinct)
         new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != distinct) if len(self.keys) else np.arange(len(distinct))
         if len(new):
-            data = units.data.tobytes()
-            texts = [data[i:j].decode() for i, j in zip(units.start[first[new]].tolist(), units.end[first[new]].tolist())]
-            found = self.encode(texts)
-            sizes = np.array([len(x) for x in found], np.int64)
-            begin = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.concatenate([self.ids, *(np.asarray(x, np.int32) for x in found)])
+            begins, ends = units.start[first[new]], units.end[first[new]]
+            # Units that can follow each other come first.
+            order = np.argsort((units.data[begins] != 0x20) | _MAYBE_SPACE[units.data[ends - 1]], kind="stable")
+            found, counts = self._encode(units.data, begins[order], ends[order])
+            sizes, begin = np.empty(len(new), np.int64), np.empty(len(new), np.int64)
+            sizes[order], begin[order] = counts, len(self.ids) + np.cumsum(counts) - counts
+            self.ids = np.concatenate([self.ids, found])
             self.keys = np.insert(self.keys, at[new], distinct[new])
             self.at = np.insert(self.at, at[new], begin)
             self.sizes = np.insert(self.sizes, at[new], sizes)
