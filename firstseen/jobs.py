@@ -9,15 +9,17 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen import UNIQUE, UNPARSED
 from firstseen.functions.decode import decode
 from firstseen.operators import labels, points, sketches
-from firstseen.operators.keys import key_records, path_nodes
+from firstseen.operators.keys import key_records, msg_key_from, path_nodes
 from firstseen.operators.windows import cumulative, window_label_counts
-from firstseen.plans import incremental, landing, reports, sink
+from firstseen.plans import incremental, landing, releases, reports, sink
 from firstseen.plans.monitor import MONITOR_COLUMNS, monitor, monitor_keyed
 from firstseen.session import configure, scratch_path
 from firstseen.sources import records as src
@@ -457,6 +459,62 @@ def archive_reconciliation(spark, data_dir):
     return landing.archive_reconciliation(archive_scan(spark, data_dir), topic_scan(spark, data_dir))
 
 
+def archive_append(spark, data_dir, folder=None):
+    """The archive extended by all live records it lacks, written as a table and read back."""
+    folder = folder or scratch_path(spark, "archive")
+    archive = stored_archive(spark, data_dir)
+    more = landing.missing_from_archive(archive, stored_records(spark, data_dir))
+    sink.write_table(archive.distinct().unionByName(more), folder)
+    return spark.read.schema(src.ARCHIVE_SCHEMA).parquet(folder)
+
+
+# ---------------------------------------------------------------- releases across topics
+
+REQUESTS, RESULTS, ERRORS = "pkg.metadata.out", "pkg.callgraph.out", "pkg.callgraph.err"
+
+
+def _history(spark, data_dir, topic_configs, **kw):
+    """Keyed records of some topics over archive and live log, each position once."""
+    topics = [c.topic for c in topic_configs]
+    stored = stored_records(spark, data_dir).filter(F.col("topic").isin(topics))
+    archived = key_records(src.archive_as_raw(stored_archive(spark, data_dir)), topic_configs, **kw)
+    return src.merge_archive_and_live(archived, key_records(stored, topic_configs, **kw),
+                                      stored.select(*src.POSITION).distinct())
+
+
+def _progress(spark, data_dir, request, result, error):
+    known = configs(spark, data_dir)
+    keyed_topics = [cfg.config_for(known, t) for t in dict.fromkeys((request, result, error))]
+    return releases.release_progress(_history(spark, data_dir, keyed_topics), request, result, error)
+
+
+def release_progress(spark, data_dir, request=REQUESTS, result=RESULTS, error=ERRORS):
+    """Per release: how often it was requested, and whether it has a result, only errors, or nothing yet."""
+    return _progress(spark, data_dir, request, result, error).drop("latest_request")
+
+
+def resend_unfinished(spark, data_dir, request=REQUESTS, result=RESULTS, error=ERRORS, folder=None):
+    """The last request of every release without a result, written as records to send again and read back."""
+    folder = folder or scratch_path(spark, "resend")
+    found = releases.unfinished_requests(
+        _progress(spark, data_dir, request, result, error), request,
+        stored_records(spark, data_dir), src.archive_as_raw(stored_archive(spark, data_dir)))
+    sink.write_table(found, folder)
+    return spark.read.parquet(folder)
+
+
+def failure_causes(spark, data_dir, result=RESULTS, error=ERRORS, error_path="err.error"):
+    """Per error: how many messages and releases it hit, and how many of those have a result all the same."""
+    known = configs(spark, data_dir)
+    config = cfg.config_for(known, error)
+    n = len(config.key_paths)
+    # The error's name is read as one more key path, so each message is parsed once.
+    named = _history(spark, data_dir, [replace(config, key_paths=(*config.key_paths, error_path))], with_components=True)
+    errors = named.select(msg_key_from([F.col("components")[i] for i in range(n)]).alias("msg_key"),
+                          F.col("components")[n].alias("error"), "timestamp")
+    return releases.failure_causes(errors, _history(spark, data_dir, [cfg.config_for(known, result)]))
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_distinct_keys(spark, data_dir):

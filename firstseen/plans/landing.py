@@ -113,6 +113,16 @@ def archive_reconciliation(archive_raw: DataFrame, live_raw: DataFrame) -> DataF
                                         ("archive_only", "live_only", "both", "mismatched")]))
 
 
+def missing_from_archive(archive: DataFrame, live: DataFrame) -> DataFrame:
+    """Live records at positions that the archive lacks, in the archive's text form.
+
+    Times are whole milliseconds, rounded down; each invalid part of a key or value becomes U+FFFD.
+    """
+    lacking = live.join(archive.select(*POSITION), POSITION, "left_anti")
+    return lacking.select(*POSITION, F.unix_millis("timestamp").alias("timestamp_ms"),
+                          *[F.make_valid_utf8(F.col(c).cast("string")).alias(c) for c in ("key", "value")]).distinct()
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) for the landing checks.
 PARTITION_EXTENTS_SQL = """
 SELECT topic, "partition", min("offset") AS log_start_offset, max("offset") + 1 AS log_end_offset,
