@@ -232,8 +232,8 @@ def dedupe_topic(spark, data_dir, folder=None):
 
 def quarantine_frame(spark, data_dir):
     """Every unparsed record with raw bytes and its reason."""
-    k = keyed(spark, data_dir, with_reason=True).filter(F.col("msg_key") == UNPARSED)
-    return _with_raw(spark, data_dir, k.select(*src.POSITION, "reason")).select(*src.RAW_COLUMNS, "reason")
+    k = keyed(spark, data_dir, keep=["key", "value"], with_reason=True, dedupe=False)
+    return k.filter(F.col("msg_key") == UNPARSED).select(*src.RAW_COLUMNS, "reason").distinct()
 
 
 def quarantine_unparsed(spark, data_dir, folder=None):
@@ -334,8 +334,8 @@ def bounded_read(spark, data_dir, topic=None, n=DEFAULT_BOUND):
 def bounded_monitor(spark, data_dir, topic=None, n=DEFAULT_BOUND):
     """Final label totals over the first n records of a topic."""
     config = _topic_config(spark, data_dir, topic)
-    first = src.first_records(src.topic_scan(stored_records(spark, data_dir), [config.topic]), n)
-    return labels.final_totals(key_records(first, [config], dedupe=False))
+    # Keyed rows are narrow, so no payload is shuffled to find the first ones.
+    return labels.final_totals(src.first_records(key_records(stored_records(spark, data_dir), [config]), n))
 
 
 def monitor_backfill(spark, data_dir, topic=None):
@@ -348,18 +348,27 @@ def monitor_backfill(spark, data_dir, topic=None):
     return monitor_keyed(src.merge_archive_and_live(archived, live, positions), [config])
 
 
+def _group_starts(spark, data_dir, config, group=None):
+    """Per partition of a topic, where a fresh start of its monitor begins."""
+    group = group or f"kmon.{config.topic}.monitor"
+    extents = landing.partition_extents(stored_records(spark, data_dir).filter(F.col("topic") == config.topic))
+    positions = landing.group_positions(commits(spark, data_dir).filter(F.col("group_id") == group))
+    return landing.start_positions(positions, extents)
+
+
+def start_offsets(spark, data_dir, config, group=None):
+    """``_group_starts`` on the driver: one offset for each partition of the topic."""
+    return {r["partition"]: r["start_offset"] for r in _group_starts(spark, data_dir, config, group).collect()}
+
+
 def monitor_from_group_offsets(spark, data_dir, topic=None, group=None):
     """Final totals of a fresh start at the consumer group's committed positions."""
     config = _topic_config(spark, data_dir, topic)
-    group = group or f"kmon.{config.topic}.monitor"
-    records = src.topic_scan(stored_records(spark, data_dir), [config.topic])
-    extents = landing.partition_extents(records)
-    positions = landing.group_positions(commits(spark, data_dir).filter(F.col("group_id") == group))
-    starts = landing.start_positions(positions, extents)
     # One start offset per partition of the topic; adaptive execution broadcasts it when small.
-    fresh = records.join(starts, ["topic", "partition"]).filter(
+    starts = _group_starts(spark, data_dir, config, group)
+    fresh = key_records(stored_records(spark, data_dir), [config]).join(starts, ["topic", "partition"]).filter(
         F.col("offset") >= F.col("start_offset")).drop("start_offset")
-    return labels.final_totals(key_records(fresh, [config], dedupe=False))
+    return labels.final_totals(fresh)
 
 
 # ---------------------------------------------------------------- key reports
@@ -456,7 +465,7 @@ def late_record_windows(spark, data_dir):
 
 def archive_reconciliation(spark, data_dir):
     """Per partition: positions in the archive only, live only, both, and differing."""
-    return landing.archive_reconciliation(archive_scan(spark, data_dir), topic_scan(spark, data_dir))
+    return landing.archive_reconciliation(src.archive_as_raw(stored_archive(spark, data_dir)), stored_records(spark, data_dir))
 
 
 def archive_append(spark, data_dir, folder=None):

@@ -87,19 +87,16 @@ def archive_reconciliation(archive_raw: DataFrame, live_raw: DataFrame) -> DataF
     """Per topic partition: positions in the archive only, live only, both, and both but differing.
 
     Live bytes are read as UTF-8 with invalid bytes replaced (as the export
-    does) and times compared in whole milliseconds. One full outer join on the
-    position, which spreads evenly over tasks.
+    does) and times compared in whole milliseconds. Keys and values are compared
+    by digest, so no payload is shuffled; copies of a position count once. One
+    full outer join on the position, which spreads evenly over tasks.
     """
-    a = archive_raw.select(*POSITION,
-                           F.col("key").cast("string").alias("a_key"),
-                           F.col("value").cast("string").alias("a_value"),
-                           F.unix_millis("timestamp").alias("a_ms"),
-                           F.lit(True).alias("in_a"))
-    live = live_raw.select(*POSITION,
-                           F.make_valid_utf8(F.col("key").cast("string")).alias("l_key"),
-                           F.make_valid_utf8(F.col("value").cast("string")).alias("l_value"),
-                           F.unix_millis("timestamp").alias("l_ms"),
-                           F.lit(True).alias("in_l"))
+    def digest(column):
+        return F.md5(F.make_valid_utf8(F.col(column).cast("string")))
+
+    a, live = (rows.select(*POSITION, digest("key").alias(f"{side}_key"), digest("value").alias(f"{side}_value"),
+                           F.unix_millis("timestamp").alias(f"{side}_ms"), F.lit(True).alias(f"in_{side}")).distinct()
+               for side, rows in (("a", archive_raw), ("l", live_raw)))
     j = a.join(live, POSITION, "full_outer")
     both = F.col("in_a").isNotNull() & F.col("in_l").isNotNull()
     differs = (~F.col("a_key").eqNullSafe(F.col("l_key")) | ~F.col("a_value").eqNullSafe(F.col("l_value"))
