@@ -1,7 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-Reference points (pivots) are drawn from the vectors. Each vector is described by its nearest
-pivots in order and stands in their inverted lists. Two vectors that share enough pivots are
+Reference points (pivots) are drawn from the vectors and thinned, so that a dense group has few of
+its own and its vectors share them. Each vector is described by its nearest pivots in order and
+stands in their inverted lists. Two vectors that share enough pivots are
 compared exactly, in the list of the first pivot they share, so each pair counts once. Lists are
 worked through in blocks, and only counts and group links leave a task.
 """
@@ -23,6 +24,16 @@ SHARED = 2    # pivots that two vectors share to be compared
 BLOCK = 2000  # vectors of a list that meet at once
 
 
+def _thinned(pivots: np.ndarray, cosine: float) -> np.ndarray:
+    """The pivots without those that have a cosine of ``cosine`` or more with one kept before."""
+    kept, n = np.zeros_like(pivots), 0
+    for own in pivots:
+        if not n or (kept[:n] @ own).max() < cosine:
+            kept[n] = own
+            n += 1
+    return kept[:n]
+
+
 def _describe(batches, pivots: np.ndarray, nearest: int):
     """Each vector with its nearest pivots, nearest first."""
     for batch in batches:
@@ -43,6 +54,14 @@ def _describe(batches, pivots: np.ndarray, nearest: int):
             ["id", "copies", "vector", "pivots"])
 
 
+def _holds(pivots: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """1 where a row holds a pivot of ``among`` (sorted), else 0."""
+    table = np.zeros((len(pivots), len(among)), np.float32)
+    row, place = np.nonzero(np.isin(pivots, among))
+    table[row, np.searchsorted(among, pivots[row, place])] = 1
+    return table
+
+
 def _compare(batches, cosine: float, shared: int):
     """For vectors of a list: how many they link to here, and the smallest row they reach."""
     for batch in batches:
@@ -54,17 +73,19 @@ def _compare(batches, cosine: float, shared: int):
             pivots = own.field("pivots").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
             units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
             a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
-            x, y = np.nonzero(units[a] @ units[b].T >= cosine)
-            x, y = a[x], b[y]
+            link = units[a] @ units[b].T >= cosine
             if i == j:
-                x, y = x[x < y], y[x < y]
-            good = np.zeros(len(x), bool)
-            for start in range(0, len(x), 200_000):
-                part = slice(start, start + 200_000)
-                same = (pivots[x[part]][:, :, None] == pivots[y[part]][:, None, :]).any(axis=2)
-                first = np.where(same, pivots[x[part]], np.iinfo(np.int32).max).min(axis=1)
-                good[part] = (same.sum(axis=1) >= shared) & (first == pivot)
-            x, y = x[good], y[good]
+                link = np.triu(link, 1)
+            # Only rows that link need their pivots compared, as tables of rows and pivots.
+            rows, columns = np.flatnonzero(link.any(axis=1)), np.flatnonzero(link.any(axis=0))
+            link, a, b = link[np.ix_(rows, columns)], a[rows], b[columns]
+            common = np.intersect1d(pivots[a], pivots[b])
+            one, two = _holds(pivots[a], common), _holds(pivots[b], common)
+            link &= one @ two.T >= shared
+            before = np.searchsorted(common, pivot)
+            link &= one[:, :before] @ two[:, :before].T == 0
+            x, y = np.nonzero(link)
+            x, y = a[x], b[y]
             n = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
             root = local_components(len(ids), x, y)
             linked = np.flatnonzero(n)
@@ -78,8 +99,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, nearest: int = NEAREST
     Returns vec_id, n_links (other vectors linked directly), component_id (smallest vec_id
     reachable over links, its own included). Every link found has the stated cosine in double
     precision; a pair that shares fewer than ``shared`` of ``nearest`` pivots is not found. The
-    index is fitted on a sample of four times the square root of the number of distinct vectors;
-    all vectors are indexed and all are queries.
+    index is fitted on a sample of four times the square root of the number of distinct vectors,
+    less those near another of the sample; all vectors are indexed and all are queries.
 
     Vectors that are null, empty or zero, or hold a null or a non-finite component, link with
     nothing, and vectors of different lengths do not link. Rows without a vec_id are left out;
@@ -96,6 +117,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, nearest: int = NEAREST
     width = max((len(r[0]) for r in sample), default=1)
     pivots = np.array([r[0] + [0.0] * (width - len(r[0])) for r in sample]).reshape(-1, width)
     pivots /= np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
+    # Twice the squared distance of a link, so that groups just too wide to link throughout are thinned too.
+    pivots = _thinned(pivots, 2 * cosine - 1)
     described = classes.mapInArrow(partial(_describe, pivots=pivots, nearest=nearest),
                                    "id long, copies long, vector array<double>, pivots array<int>")
     listed = described.withColumn("pivot", F.explode("pivots")).withColumn("size", F.size("vector"))

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from firstseen.llm.near_copies import near_copies
 from firstseen.llm.near_vectors import near_vectors
 from tests.llm.odd import docs, with_odd_rows
@@ -64,3 +66,14 @@ def test_vectors_equal_brute_force(spark):
     alone = {i: (0, i) for i in range(len(rows), len(rows) + len(odd))}
     assert found == expected | alone
     assert near_vectors(table.limit(0)).collect() == []
+
+
+def test_links_inside_a_dense_group_of_vectors(spark):
+    draw = np.random.default_rng(3)
+    rows = draw.normal(size=(1800, 64))
+    rows[:600] = 5 * rows[0] + rows[:600]
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum() - len(rows)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in near_vectors(table).collect())
+    assert expected > 300_000 and 0.99 * expected <= found <= expected
