@@ -1,10 +1,10 @@
 """Find passages of benchmark items in texts by SimHash fingerprints of item-sized windows.
 
-A window has as many shingles as the item it is compared with. Items are found by fingerprint
-in a multi-index: fingerprints within the radius differ little in at least one of their bytes,
-so looking up every byte with one bit flipped misses none. The weighted overlap of the
-shingles then decides exactly. A window without any shingle of an item cannot overlap with one,
-so only windows around such shingles get a fingerprint.
+A window has as many shingles as the item it is compared with; a shorter text is one window. Items
+are found by fingerprint in a multi-index: fingerprints within the radius differ little in at least
+one of their bytes, so looking up every byte with one bit flipped misses none. The weighted overlap
+of the shingles then decides exactly. A window without any shingle of an item cannot overlap with
+one, so only windows around such shingles get a fingerprint.
 """
 
 from __future__ import annotations
@@ -67,18 +67,20 @@ class Items:
 
 
 def _windows(items: Items, shingle: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of every item-sized window of one text that holds an item's shingle."""
+    """Start and length of every item-sized window of one text that holds an item's shingle.
+
+    A text shorter than the item is one window.
+    """
     at, number = items.hits(shingle)
     sizes = items.size_at[number + 1] - items.size_at[number]
     length = items.sizes[W.spread(items.size_at[number], sizes)]
     at = np.repeat(at, sizes)
     text = np.searchsorted(begins, at, "right") - 1
+    length = np.minimum(length, begins[text + 1] - begins[text])
     low, high = np.maximum(at - length + 1, begins[text]), np.minimum(at, begins[text + 1] - length)
     # Neighbouring hits ask for much the same windows: join their ranges before listing them.
     order = np.lexsort((low, length))
     low, high, length = low[order], high[order], length[order]
-    good = high >= low
-    low, high, length = low[good], high[good], length[good]
     if not len(low):
         return low, length
     key = length.astype(np.int64) << np.int64(40)
@@ -90,8 +92,11 @@ def _windows(items: Items, shingle: np.ndarray, begins: np.ndarray) -> tuple[np.
     return W.spread(low[start], counts), np.repeat(length[start], counts)
 
 
-def _near_items(items: Items, shingle: np.ndarray, start: np.ndarray, length: np.ndarray):
-    """Windows and items of one length whose fingerprints lie within the radius."""
+def _near_items(items: Items, shingle: np.ndarray, start: np.ndarray, length: np.ndarray, longest: np.ndarray):
+    """Windows and items whose fingerprints lie within the radius.
+
+    An item is as long as the window, or longer but at most ``longest``.
+    """
     places, back = np.unique(W.spread(start, length), return_inverse=True)
     sums = np.zeros((len(places) + 1, BITS), np.int32)
     np.cumsum(_bits(shingle[places]), axis=0, out=sums[1:], dtype=np.int32)
@@ -101,7 +106,7 @@ def _near_items(items: Items, shingle: np.ndarray, start: np.ndarray, length: np
     counts = items.index_at[keys + 1] - items.index_at[keys]
     item = items.index[W.spread(items.index_at[keys].ravel(), counts.ravel())]
     window = np.repeat(np.arange(len(start)), counts.sum(axis=1))
-    fits = items.lengths[item] == length[window]
+    fits = (items.lengths[item] >= length[window]) & (items.lengths[item] <= longest[window])
     pair = np.unique(window[fits] * len(items.ids) + item[fits])
     window, item = pair // len(items.ids), pair % len(items.ids)
     near = np.bitwise_count(prints[window] ^ items.prints[item]).sum(axis=1) <= RADIUS
@@ -122,11 +127,14 @@ def _find(batches: Iterator[pa.RecordBatch], items: Items, similarity: float, si
         found = W.split(rows.column("text"))
         shingle, begins = W.shingles(W.hashes(found.data, found.start, found.end), found.first, size)
         start, length = _windows(items, shingle, begins)
+        # A whole text can also match items that are longer, as far as the similarity allows.
+        whole = length == np.diff(begins)[np.searchsorted(begins, start, "right") - 1]
+        longest = np.where(whole, length / similarity + 1e-6, length) if similarity > 0 else np.where(whole, np.inf, length)
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for part in np.array_split(np.arange(len(start)), len(start) // 20_000 + 1):
             if not len(part):
                 continue
-            window, item = _near_items(items, shingle, start[part], length[part])
+            window, item = _near_items(items, shingle, start[part], length[part], longest[part])
             for w, k in zip(part[window].tolist(), item.tolist()):
                 at = int(start[w])
                 share = _overlap(shingle[at:at + length[w]], items.shingles[items.begins[k]:items.begins[k + 1]])
@@ -144,7 +152,8 @@ def _find(batches: Iterator[pa.RecordBatch], items: Items, similarity: float, si
 def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, size: int = W.SHINGLE) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat an item of ``items`` (item_id, text).
 
-    One row for each document and item with a window of the item's size whose ``size``-word
+    One row for each document and item with a window of the item's size (or the whole document, if
+    it is shorter) whose ``size``-word
     shingles overlap by ``similarity`` or more: doc_id, item_id, start and end (words of the
     best window, end exclusive, the first of equals) and similarity.
 

@@ -80,3 +80,11 @@ def test_leaks(spark):
     odd = find_leaks(with_odd_rows(spark, [item, "a b c"]), items).collect()
     assert sorted((r.doc_id, r.item_id) for r in odd) == [(0, 5), (0, 5), (1, 6)]
     assert find_leaks(docs(spark, texts), items.limit(0)).collect() == []
+
+
+def test_leaks_in_texts_shorter_than_the_item(spark):
+    words = [f"word{i}" for i in range(40)]
+    texts = [" ".join(words[:39]), " ".join(words[2:]), " ".join(words[:30]), "word1 word2"]
+    items = spark.createDataFrame([(5, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: (r.start, r.end, round(r.similarity, 2)) for r in find_leaks(docs(spark, texts), items).collect()}
+    assert found == {0: (0, 39, 0.97), 1: (0, 38, 0.94)}
