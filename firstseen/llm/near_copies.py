@@ -110,10 +110,24 @@ def _compare_buckets(batches, least: int):
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
 
+def _runs(similarity: float, recall: float) -> int:
+    """Runs that find a pair at the threshold with probability ``recall``, though its buckets are split to the end."""
+    places = np.arange(PLACES + 1)
+    ways = np.array([math.comb(PLACES, k) for k in places], float)
+    chance = ways * similarity ** places * (1 - similarity) ** (PLACES - places)  # of so many equal places
+    together, again = np.ones(PLACES + 1), 1 / similarity - 1
+    for _ in range(DEPTH + 1):
+        apart = 1 - places / PLACES * together
+        together = 1 - (1 - again) * apart - again * apart ** 2
+    runs = 1
+    while chance @ (1 - together) ** runs > 1 - recall:
+        runs += 1
+    return runs
+
+
 def _candidates(sketches: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Links (a, b) that join every text to those whose sketches look similar."""
-    found_once = 1 - (2 - 1 / similarity) * (1 - similarity) - (1 / similarity - 1) * (1 - similarity) ** 2
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - found_once ** 2))
+    runs = _runs(similarity, recall)
     # Four standard deviations below the threshold, so that a sketch seldom hides a similar pair.
     least = math.floor(PLACES * similarity - 4 * math.sqrt(PLACES * similarity * (1 - similarity)))
     schema = "path long, id long"

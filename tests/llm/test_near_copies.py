@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from firstseen.llm import near_copies as joined
 from firstseen.llm.near_copies import near_copies
 from firstseen.llm.near_vectors import near_vectors
 from tests.llm.odd import docs, with_odd_rows
@@ -38,6 +39,16 @@ def test_links_equal_brute_force(spark):
     assert found == expected
 
 
+def test_recall_when_buckets_are_split_to_the_end(spark, monkeypatch):
+    monkeypatch.setattr(joined, "BUCKET", 1)
+    texts = []
+    for i in range(2000):
+        words = [f"w{i}x{k}" for k in range(94)]
+        texts += [" ".join(words), " ".join([*words[:84], *(f"v{i}x{k}" for k in range(10))])]  # 80 of 100 shingles
+    found = near_copies(docs(spark, texts)).where("n_links = 1").count() / 4000
+    assert found >= 0.985
+
+
 def test_odd_rows(spark):
     rows = near_copies(with_odd_rows(spark, ["some words that stand here twice", "others"])).collect()
     found = {}
