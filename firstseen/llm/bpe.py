@@ -52,8 +52,8 @@ class Ranks:
         self.values[depth, slot] = rank[order]
         self.pattern = regex.compile(PATTERN)
         size = max(self.token) + 1
-        self.spelled = _Strings([self.token.get(k, b"") for k in range(size)])
-        self.digits = _Strings([b"%d," % k for k in range(size)])
+        self.spelled = Strings([self.token.get(k, b"") for k in range(size)])
+        self.digits = Strings([b"%d," % k for k in range(size)])
         self.units = UnitTable(self.encode, self.spelled.sizes)
 
     @staticmethod
@@ -137,7 +137,7 @@ class Ranks:
         return self.spelled.join(ids)[0].tobytes()
 
 
-class _Strings:
+class Strings:
     """Byte strings by number, joined with array operations."""
 
     def __init__(self, strings: list[bytes]):

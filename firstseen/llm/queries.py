@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstseen.llm.alignment import align_tokenizers
 from firstseen.llm.bpe import encode_and_decode
 from firstseen.llm.language_model import score_texts
 from firstseen.llm.leaks import find_leaks
@@ -17,6 +18,7 @@ from firstseen.llm.personal_data import find_personal_data
 from firstseen.llm.quality import score_quality
 from firstseen.llm.secrets import find_secrets
 from firstseen.llm.token_files import SEGMENTS, read_token_files, write_token_files
+from firstseen.llm.word_bpe import encode_words_and_decode
 from firstseen.session import scratch_path
 
 
@@ -105,3 +107,17 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded by BPE with word ends."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = encode_words_and_decode(_table(spark, folder, "documents"), file)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how common its matching tokens are."""
+    own = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(_table(spark, folder, "documents"), os.path.join(own, "byte_bpe_50k.json"),
+                            os.path.join(own, "piece_bpe_32k.model"))[0]

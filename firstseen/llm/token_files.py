@@ -124,7 +124,8 @@ def decode_blocks(symbols: bytes, freq: bytes, blocks: list[dict]) -> list[np.nd
 _LOADED: dict[bytes, UnitTable] = {}
 
 
-def _units(file: str) -> UnitTable:
+def byte_units(file: str) -> UnitTable:
+    """The units of a byte-level tokenizer of the tokenizers library, built once per worker."""
     key = hashlib.sha256(file.encode()).digest()
     if key not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -142,7 +143,7 @@ def _units(file: str) -> UnitTable:
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], file: str, end: int) -> Iterator[pa.RecordBatch]:
-    units = _units(file)
+    units = byte_units(file)
     for rows in W.slices(batches):
         ids, at = units.texts(rows.column("text"))
         wide = int(ids.max(initial=end)) > 0xFFFF

@@ -45,11 +45,12 @@ def cut(column: pa.Array) -> W.Words:
 class UnitTable:
     """Ids of the units seen so far.
 
-    ``encode`` turns a list of texts into a list of ids for each; ``widths`` are the bytes of every id.
+    ``encode`` turns a list of texts into a list of ids for each; ``widths`` are the bytes of every id;
+    ``cut`` finds the units of a column of texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], widths: np.ndarray):
-        self.encode, self.widths = encode, widths
+    def __init__(self, encode: Callable[[list[str]], list], widths: np.ndarray, cut: Callable[[pa.Array], W.Words] = cut):
+        self.encode, self.widths, self.cut = encode, widths, cut
         self._clear()
 
     def _clear(self) -> None:
@@ -99,7 +100,7 @@ class UnitTable:
 
     def texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin."""
-        units = cut(column)
+        units = self.cut(column)
         at, sizes = self.find(units)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return self.ids[W.spread(at, sizes)], ends[units.first]

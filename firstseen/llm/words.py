@@ -6,6 +6,7 @@ no Python loop over words. ``slices`` keeps the arrays small whatever the batch
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ NOT_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 
 SHINGLE = 5
 _BLOCK = 1 << 21
+_LONG = 32  # bytes up to which a slice's hash is a polynomial
 _BASE = 0x9E3779B97F4A7C15
 _STEPS = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(64)], np.uint64)
 
@@ -113,7 +115,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each slice of the bytes, from running sums of a polynomial."""
+    """A 64-bit hash of each slice of the bytes.
+
+    Short slices are hashed by running sums of a polynomial. Long ones can be built to agree in it
+    whatever its base, so they get a cryptographic hash.
+    """
     out, at = np.empty(len(start), np.uint64), 0
     while at < len(start):
         base = start[at]
@@ -125,7 +131,10 @@ def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         first = start[at:to] - base
         out[at:to] = (sums[end[at:to] - base] - sums[first]) * down[first]
         at = to
-    return mix(out)
+    out = mix(out)
+    for k in np.flatnonzero(end - start > _LONG).tolist():
+        out[k] = int.from_bytes(hashlib.blake2b(data[start[k]:end[k]], digest_size=8).digest(), "little")
+    return out
 
 
 def hash_word(word: str) -> int:
