@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firstseen.llm.alignment import align_tokenizers
 from firstseen.llm.bpe import encode_and_decode
+from firstseen.llm.collocations import find_collocations
 from firstseen.llm.language_model import score_texts
 from firstseen.llm.leaks import find_leaks
 from firstseen.llm.licences import scan_licences
@@ -121,3 +122,8 @@ def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = N
     own = tokenizers or os.environ["TOKENIZER_DIR"]
     return align_tokenizers(_table(spark, folder, "documents"), os.path.join(own, "byte_bpe_50k.json"),
                             os.path.join(own, "piece_bpe_32k.model"))[0]
+
+
+def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return find_collocations(_table(spark, folder, "documents"))

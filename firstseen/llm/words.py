@@ -102,19 +102,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_POWERS: dict[str, np.ndarray] = {}
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_POWERS.get("up", ())) < n:
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, _BLOCK + 64), base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS["up"], _POWERS["down"]
+def _powers(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the seed's base, and of its inverse."""
+    if seed not in _POWERS or len(_POWERS[seed][0]) < n:
+        base = (_BASE + 2 * seed) % (1 << 64)
+        steps = np.empty((2, max(n, _BLOCK + 64)), np.uint64)
+        steps[:, 0], steps[0, 1:], steps[1, 1:] = 1, base, pow(base, -1, 1 << 64)
+        _POWERS[seed] = tuple(np.cumprod(steps, axis=1, dtype=np.uint64))
+    return _POWERS[seed]
 
 
-def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each slice of the bytes.
 
     Short slices are hashed by running sums of a polynomial. Long ones can be built to agree in it
@@ -125,7 +126,7 @@ def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         base = start[at]
         to = max(at + 1, int(np.searchsorted(end, base + _BLOCK, "right")))
         n = int(end[to - 1] - base)
-        up, down = _powers(n + 1)
+        up, down = _powers(n + 1, seed)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data[base:base + n].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
         first = start[at:to] - base
