@@ -350,7 +350,7 @@ def monitor_backfill(spark, data_dir, topic=None):
 
 def _group_starts(spark, data_dir, config, group=None):
     """Per partition of a topic, where a fresh start of its monitor begins."""
-    group = group or f"kmon.{config.topic}.monitor"
+    group = group or cfg.consumer_group(config)
     extents = landing.partition_extents(stored_records(spark, data_dir).filter(F.col("topic") == config.topic))
     positions = landing.group_positions(commits(spark, data_dir).filter(F.col("group_id") == group))
     return landing.start_positions(positions, extents)

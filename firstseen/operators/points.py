@@ -31,3 +31,12 @@ def with_lines(points: DataFrame) -> DataFrame:
     """Add ``line``: the point rendered as line-protocol text."""
     return points.withColumn("line", line(F.col("measurement"), F.col("topic"), F.col("type"),
                                           F.col("amount"), F.col("time_ms")))
+
+
+def points_of_lines(lines: DataFrame) -> DataFrame:
+    """Columns topic, type, amount and time_ms of the points that a column ``line`` spells; undoes ``with_lines``."""
+    tag = r"((?:\\.|[^ ,\\])*)"
+    found = rf"^{tag},topic={tag},type={tag} amount=(-?\d+)i (-?\d+)$"
+    part = [F.regexp_extract("line", found, k) for k in range(2, 6)]
+    tags = [F.regexp_replace(p, r"\\([, =])", "$1") for p in part[:2]]
+    return lines.select(tags[0].alias("topic"), tags[1].alias("type"), part[2].cast("long").alias("amount"), part[3].cast("long").alias("time_ms"))

@@ -167,6 +167,11 @@ def checkpoint_path_for(config: TopicConfig, default_folder: str) -> str:
     return f"file://{folder}monitor-{config.topic}"
 
 
+def consumer_group(config: TopicConfig) -> str:
+    """The consumer group whose positions say how far a topic's monitor has read."""
+    return f"kmon.{config.topic}.monitor"
+
+
 # Expected-result SQL (DuckDB) for settings validation and checkpoint paths.
 SETTINGS_VALIDATION_SQL = """
 WITH checked AS (

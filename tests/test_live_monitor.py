@@ -6,7 +6,8 @@ import pytest
 
 from firstseen.sources.records import read_record_stream
 from firstseen.sources.settings import TopicConfig
-from firstseen.streaming.live import from_offsets, start_live_monitor
+from firstseen.operators.points import live_points, points_of_lines, with_lines
+from firstseen.streaming.live import from_offsets, monitor_session, positions_to, start_live_monitor
 
 from .helpers import frame, record
 
@@ -19,7 +20,7 @@ def _records(keys, first):
 
 def _run(spark, base, deliver):
     stream = from_offsets(read_record_stream(spark, f"{base}/landing", 1), {0: 2})
-    query = start_live_monitor(stream, CONFIG, f"{base}/checkpoint", f"{base}/published", deliver, {"availableNow": True})
+    query = start_live_monitor(stream, CONFIG, f"{base}/checkpoint", deliver, {"availableNow": True})
     query.awaitTermination()
 
 
@@ -45,4 +46,25 @@ def test_points_are_delivered_and_a_failed_delivery_is_repeated(spark, tmp_path)
 
 def test_settings_with_problems_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no_sink_host"):
-        start_live_monitor(None, replace(CONFIG, sink_host=" "), f"{tmp_path}/checkpoint", f"{tmp_path}/published")
+        start_live_monitor(None, replace(CONFIG, sink_host=" "), f"{tmp_path}/checkpoint")
+
+
+def test_a_monitor_session_follows_the_settings(spark):
+    for config, tasks in ((replace(CONFIG, production=True, parallelism=3), "3"), (replace(CONFIG, production=True), "1"),
+                          (replace(CONFIG, parallelism=3), spark.conf.get("spark.sql.shuffle.partitions"))):
+        own = monitor_session(spark, config)
+        assert own.conf.get("spark.sql.shuffle.partitions") == tasks
+        assert "RocksDB" in own.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_positions_are_added_to_the_commit_log(spark, tmp_path):
+    for batch, offset in ((0, 5), (1, 9), (1, 9)):  # the last batch is repeated
+        positions_to(str(tmp_path), CONFIG)(spark.createDataFrame([("t", 0, offset)], "topic string, partition int, next_offset long"), batch)
+    found = spark.read.parquet(str(tmp_path)).orderBy("commit_time").collect()
+    assert [(r.group_id, r.topic, r.partition, r.committed_offset) for r in found] == [("kmon.t.monitor", "t", 0, 5), ("kmon.t.monitor", "t", 0, 9)]
+
+
+def test_lines_are_read_back_as_points(spark):
+    totals = spark.createDataFrame([("a,b =c", "unique", 7), ("plain", "x y", -1)], "topic string, type string, amount long")
+    found = points_of_lines(with_lines(live_points(totals, "m,1 x"))).collect()
+    assert [(r.topic, r.type, r.amount) for r in found] == [("a,b =c", "unique", 7), ("plain", "x y", -1)] and found[0].time_ms > 0

@@ -1,14 +1,15 @@
 """Streaming operators over landed files: totals equal the batch monitor, also across a restart."""
 
-import tempfile
-
 import pytest
 
 from firstseen.operators.keys import key_records
 from firstseen.operators.labels import final_totals
-from firstseen.sources.records import RAW_SCHEMA, kafka_options, read_record_stream
+from firstseen.plans.monitor import monitor
+from firstseen.sources.records import kafka_options, read_record_stream
+from firstseen.sources.replay import land_by_window, replay_windows
 from firstseen.sources.settings import TopicConfig
 from firstseen.streaming import monitor as sm
+from firstseen.streaming.periodic import emit_per_window
 
 from .helpers import frame, record
 
@@ -16,66 +17,81 @@ CFG = TopicConfig("t", ("k",), 10)
 
 
 def _rows(start, n):
-    rows = []
-    for i in range(start, start + n):
-        value = '{"k":"key%d"}' % (i % 7) if i % 5 else '{"x":1}'
-        rows.append(record(value, offset=i, seconds=i))
-    return rows
-
-
-def _totals_sink(out):
-    def write(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return write
+    return [record('{"k":"key%d"}' % (i % 7) if i % 5 else '{"x":1}', offset=i, partition=i % 2, seconds=i) for i in range(start, start + n)]
 
 
-def _latest(spark, out):
-    rows = spark.read.parquet(out).collect()
-    latest = {}
-    for r in sorted(rows, key=lambda r: r.batch):
-        latest[(r.topic, r.type)] = r.amount
-    return latest
+def _totals(df):
+    return {(r.topic, r.type): r.amount for r in df.collect()}
 
 
-def test_running_totals_survive_a_restart(spark):
-    base = tempfile.mkdtemp(prefix="stream-")
+@pytest.mark.parametrize("copies", [True, False])
+def test_totals_survive_a_restart(spark, tmp_path, copies):
     first, second = _rows(0, 40), _rows(40, 30)
-    second += [first[3], first[3]]  # a landed copy of an earlier position
-    frame(spark, first).repartition(2).write.parquet(f"{base}/landing")
-    for phase in range(2):
-        stream = read_record_stream(spark, f"{base}/landing", max_files_per_trigger=1)
-        q = sm.start_totals_query(stream, [CFG], f"{base}/ckpt", _totals_sink(f"{base}/out"))
-        q.awaitTermination()
-        assert q.exception() is None
-        if phase == 0:
-            frame(spark, second).repartition(2).write.mode("append").parquet(f"{base}/landing")
-    expected = {(r.topic, r.type): r.amount
-                for r in final_totals(key_records(frame(spark, first + second), [CFG])).collect()}
-    assert _latest(spark, f"{base}/out") == expected
-
-
-def test_label_stream_publishes_window_totals_in_order(spark):
-    """Windows land in time order (each window inside one file); every published row
-    equals the batch monitor's cumulative row."""
-    import time
-
-    from firstseen.plans.monitor import monitor
-
-    base = tempfile.mkdtemp(prefix="labels-")
-    rows = _rows(0, 50)
-    for lo, hi in [(0, 20), (20, 40), (40, 50)]:
-        frame(spark, rows[lo:hi]).coalesce(1).write.mode("append").parquet(f"{base}/landing")
-        time.sleep(1.1)
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing")
-    labels = sm.label_stream(sm.distinct_positions(sm.keyed_stream(stream, [CFG])), [CFG])
-    q = (labels.writeStream.outputMode("append").option("checkpointLocation", f"{base}/ckpt")
-         .foreachBatch(sm.window_totals_writer(f"{base}/out", f"{base}/state"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert q.exception() is None
-    got = sorted((r.topic, r.batch_end, r.type, r.amount) for r in spark.read.parquet(f"{base}/out").collect())
-    expected = sorted((r.topic, r.window_end, r.type, r.amount) for r in monitor(frame(spark, rows), [CFG]).collect())
-    assert got == expected
+    repeated = [first[3], first[3]] if copies else []  # landed copies of an earlier position
+    frame(spark, first).repartition(2).write.parquet(f"{tmp_path}/landing")
+    published, committed = {}, {}
+    for rows in (second + repeated, []):
+        stream = read_record_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=1)
+        query = sm.start_totals_query(
+            stream, [CFG], f"{tmp_path}/state", lambda rows, _: published.update(_totals(rows)), copies=copies,
+            commit=lambda rows, _: committed.update({r.partition: r.next_offset for r in rows.collect()}))
+        query.awaitTermination()
+        assert query.exception() is None
+        if rows:
+            frame(spark, rows).repartition(2).write.mode("append").parquet(f"{tmp_path}/landing")
+    expected = _totals(final_totals(key_records(frame(spark, first + second), [CFG])))
+    assert published == expected == _totals(sm.totals_in_checkpoint(spark, f"{tmp_path}/state"))
+    assert committed == {0: 69, 1: 70}
+
+
+def test_only_labels_with_new_records_are_published(spark, tmp_path):
+    """Windows: a, a, b | c (a new key only) | a (a repeat only)."""
+    rows = [record('{"k":"%s"}' % k, offset=i, seconds=s) for i, (k, s) in enumerate([("a", 0), ("a", 1), ("b", 2), ("c", 10), ("a", 20)])]
+    found = emit_per_window(frame(spark, rows), CFG, str(tmp_path))
+    got = sorted((r.batch_end.second, r.type, r.amount) for r in found.collect())
+    assert got == [(10, "non_unique", 1), (10, "unique", 2), (20, "unique", 3), (30, "non_unique", 2)]
+
+
+def test_one_micro_batch_for_each_window(spark, tmp_path):
+    rows = _rows(0, 50) + _rows(95, 20) + _rows(3, 2)
+    found = emit_per_window(frame(spark, rows), CFG, str(tmp_path))
+    got = sorted((r.topic, r.batch_end, r.type, r.amount) for r in found.collect())
+    assert got == sorted((r.topic, r.window_end, r.type, r.amount) for r in monitor(frame(spark, rows), [CFG]).collect())
+    commits = spark.read.text(f"{tmp_path}/state/commits").select("_metadata.file_name").distinct().count()
+    assert commits == len({(r.window_end) for r in monitor(frame(spark, rows), [CFG]).collect()}) == 8
+
+
+def test_replay_goes_on_after_a_restart(spark, tmp_path):
+    rows = _rows(0, 60)
+    land_by_window(frame(spark, rows), 10, f"{tmp_path}/landing")
+    seen = []
+
+    class Stop(Exception):
+        pass
+
+    def take(batch, batch_id, stop):
+        if batch_id == stop:
+            raise Stop
+        seen.append(sorted(r.offset for r in batch.collect()))
+
+    for stop in (2, 100):
+        query = (replay_windows(spark, f"{tmp_path}/landing").writeStream.option("checkpointLocation", f"{tmp_path}/state")
+                 .foreachBatch(lambda batch, i, stop=stop: take(batch, i, stop)).start())
+        if stop == 2:
+            with pytest.raises(Exception, match="Stop"):
+                query.processAllAvailable()
+        else:
+            query.processAllAvailable()
+            query.stop()
+    assert seen == [list(range(k, k + 10)) for k in range(0, 60, 10)]
+
+
+def test_a_hot_key_sends_one_row_a_task():
+    batch = sm.pa.table({"topic": ["t"] * 5, "partition": sm.pa.array([0] * 5, sm.pa.int32()), "offset": list(range(5)),
+                         "timestamp": sm.pa.array([0] * 5, sm.pa.timestamp("us", "UTC")), "msg_key": ["a", "a", "b", "a", "unparsed"]}).to_batches()[0]
+    found = sm.pa.Table.from_batches(sm._marks(iter([batch, batch]), copies=False)).to_pylist()
+    assert sorted(r["mark"] for r in found) == ["k a", "k b", "p 0 4", "p 0 4"]
+    assert [r["non_unique"] for r in found if r["partition"] == 0] == [4, 4]
 
 
 def test_kafka_options():
@@ -88,35 +104,12 @@ def test_kafka_options():
         kafka_options([], "t")
 
 
-def test_bounded_stream_stops_after_n(spark):
-    base = tempfile.mkdtemp(prefix="bounded-")
-    frame(spark, _rows(0, 30)).repartition(3).write.parquet(f"{base}/landing")
-    stream = read_record_stream(spark, f"{base}/landing", max_files_per_trigger=1)
-    q = (sm.bounded_stream(stream, 12).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{base}/ckpt").option("path", f"{base}/out")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert q.exception() is None
-    assert spark.read.parquet(f"{base}/out").count() == 12
-
-
-def test_only_changed_totals_are_published(spark):
-    """Batches: a, a, b | c (new key only) | a (repeat only): non_unique is published in
-    batches 0 and 2 but not 1, unique in 0 and 1."""
-    import time
-    base = tempfile.mkdtemp(prefix="changed-")
-    batches = [["a", "a", "b"], ["c"], ["a"]]
-    off = 0
-    for keys in batches:
-        rows = []
-        for k in keys:
-            rows.append(record('{"k":"%s"}' % k, offset=off, seconds=off))
-            off += 1
-        frame(spark, rows).coalesce(1).write.mode("append").parquet(f"{base}/landing")
-        time.sleep(1.1)
-    stream = read_record_stream(spark, f"{base}/landing", max_files_per_trigger=1)
-    q = sm.start_totals_query(stream, [CFG], f"{base}/ckpt", sm.changed_totals_writer(f"{base}/out"))
-    q.awaitTermination()
-    assert q.exception() is None
-    got = sorted((r.batch, r.type, r.amount) for r in spark.read.parquet(f"{base}/out").collect())
-    assert got == [(0, "non_unique", 1), (0, "unique", 2), (1, "unique", 3), (2, "non_unique", 2)]
+def test_bounded_stream_stops_after_n(spark, tmp_path):
+    frame(spark, _rows(0, 30)).repartition(3).write.parquet(f"{tmp_path}/landing")
+    stream = read_record_stream(spark, f"{tmp_path}/landing", max_files_per_trigger=1)
+    query = (sm.bounded_stream(stream, 12).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{tmp_path}/ckpt").option("path", f"{tmp_path}/out")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert query.exception() is None
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 12
