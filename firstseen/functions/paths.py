@@ -35,23 +35,31 @@ def split_path(path: str) -> list[str]:
     return segments
 
 
-def _quoted(name: str) -> str:
-    if '"' not in name:
-        return f'"{name}"'
-    if "'" not in name:
-        return f"'{name}'"
-    raise ValueError(f"key path segment {name!r} holds both quote characters")
-
-
 def step(node: Column, segment: str) -> Column:
     """Select one segment from a VARIANT node; NULL when it does not exist."""
-    field = F.try_variant_get(node, f"$[{_quoted(segment)}]", "variant")
+    if '"' in segment and "'" in segment:  # no path can spell such a name
+        return F.try_element_at(F.try_variant_get(node, "$", "map<string, variant>"), F.lit(segment))
+    quote = "'" if '"' in segment else '"'
+    field = F.try_variant_get(node, f"$[{quote}{segment}{quote}]", "variant")
     if _INDEX.match(segment) and int(segment) <= 2**31 - 1:
         element = F.try_variant_get(node, f"$[{segment}]", "variant")
         return F.coalesce(field, element)
     return field
 
 
+def number_at(text: Column, path: str) -> Column:
+    """The number that a key path reaches in JSON text, as written there up to the form of its fraction.
+
+    NULL where a segment cannot be looked up in text, which is so for names with a single quote.
+    """
+    for segment in split_path(path):
+        if "'" in segment:
+            return F.lit(None).cast("string")
+        field = F.get_json_object(text, f"$['{segment}']")
+        text = F.coalesce(field, F.get_json_object(text, f"$[{segment}]")) if _INDEX.match(segment) else field
+    return text
+
+
 def node_at(doc: Column, path: str) -> Column:
     """The VARIANT node a key path reaches in a decoded document, NULL when missing."""
     node = doc
@@ -117,19 +125,28 @@ def java_double_text(value_sql: str) -> Column:
     return F.expr(_JAVA_DOUBLE_SQL.format(value=value_sql))
 
 
-def text_of(node: Column, type_name: Column, node_name: str) -> Column:
+def text_of(node: Column, type_name: Column, node_name: str, number: Column) -> Column:
     """Render a node as key text.
 
     missing, object and array give ''; JSON null gives 'null'; strings give their
     content unchanged; booleans give true or false; integer literals give their
     digits; other numbers give their double value in Java notation (shortest
     digits, at least one after the point, exponent form outside [1e-3, 1e7)).
+
+    A parsed number no longer tells a very long integer, a whole number with a fraction and a
+    negative zero from others, so ``number``, its text in the message, decides between these. It
+    is looked up for such numbers only.
     """
     kind = kind_of(node, type_name)
     as_text = F.try_variant_get(node, "$", "string")
+    value = F.try_variant_get(node, "$", "double")
     as_double = java_double_text(f"try_variant_get(`{node_name}`, '$', 'double')")
+    # Of a repeated field the text has the first value and the node the last; then the node counts.
+    written = F.when(number.try_cast("double") == value, number)
     return (F.when(kind.isin("missing", "object", "array"), F.lit(""))
             .when(kind == "null", F.lit("null"))
-            .when(kind.isin("string", "boolean"), as_text)
-            .when(_integer_literal(type_name), as_text)
+            .when(kind.isin("string", "boolean") | type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), as_text)
+            .when(written.rlike("^-?[0-9]+$"), written)
+            .when((value == 0) & written.startswith("-"), F.lit("-0.0"))
+            .when(written.isNull() & _integer_literal(type_name), as_text)
             .otherwise(as_double))

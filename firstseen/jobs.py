@@ -282,7 +282,8 @@ def line_protocol_lines(spark, data_dir, measurement=points.DEFAULT_MEASUREMENT)
 def metrics_sink(spark, data_dir, folder=None, measurement=points.DEFAULT_MEASUREMENT):
     """Write all points as line protocol, write the same run again (a replay), read the lines back."""
     folder = folder or scratch_path(spark, "sink")
-    lines = line_protocol_lines(spark, data_dir, measurement)
+    # Stored first, so that the monitor runs once however often its lines are written.
+    lines = spark.read.parquet(sink.write_table(line_protocol_lines(spark, data_dir, measurement), scratch_path(spark, "lines")))
     sink.write_lines(lines, folder, 0)
     sink.write_lines(lines, folder, 0)
     return sink.read_lines(spark, folder)
@@ -328,14 +329,15 @@ def monitor_all_topics_to_sink(spark, data_dir, root=None, measurement=points.DE
 def bounded_read(spark, data_dir, topic=None, n=DEFAULT_BOUND):
     """The first n records of a topic in arrival order (-1: all)."""
     topic = topic or busiest_topic(spark, data_dir)
-    return src.first_records(src.topic_scan(stored_records(spark, data_dir), [topic]), n)
+    stored = stored_records(spark, data_dir).filter(F.col("topic") == topic)
+    return src.topic_scan(stored.filter(src.arrival_limit(stored, n)))
 
 
 def bounded_monitor(spark, data_dir, topic=None, n=DEFAULT_BOUND):
     """Final label totals over the first n records of a topic."""
     config = _topic_config(spark, data_dir, topic)
-    # Keyed rows are narrow, so no payload is shuffled to find the first ones.
-    return labels.final_totals(src.first_records(key_records(stored_records(spark, data_dir), [config]), n))
+    stored = stored_records(spark, data_dir).filter(F.col("topic") == config.topic)
+    return labels.final_totals(key_records(stored.filter(src.arrival_limit(stored, n)), [config]))
 
 
 def monitor_backfill(spark, data_dir, topic=None):

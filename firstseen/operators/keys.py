@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firstseen import UNPARSED
 from firstseen.functions.decode import decode
-from firstseen.functions.paths import kind_of, node_at, node_type, text_of
+from firstseen.functions.paths import kind_of, node_at, node_type, number_at, text_of
 from firstseen.sources.records import spread_by_position
 from firstseen.sources.settings import TopicConfig
 
@@ -77,11 +77,17 @@ def path_text(configs: list[TopicConfig], i: int) -> Column:
                      if i < len(c.key_paths) else None)
 
 
+def path_number(configs: list[TopicConfig], i: int) -> Column:
+    """Per record, the number that its topic's key path i reaches in the value's text."""
+    text = F.col("value").cast("string")
+    return _by_topic(configs, lambda c: (c.key_paths[i], number_at(text, c.key_paths[i])) if i < len(c.key_paths) else None)
+
+
 def components(configs: list[TopicConfig]) -> list[Column]:
     """Text of each path index; NULL where the topic has fewer paths."""
     n = max_paths(configs)
     count = path_count(configs)
-    return [F.when(F.lit(i) < count, text_of(F.col(f"_node{i}"), F.col(f"_type{i}"), f"_node{i}"))
+    return [F.when(F.lit(i) < count, text_of(F.col(f"_node{i}"), F.col(f"_type{i}"), f"_node{i}", path_number(configs, i)))
             for i in range(n)]
 
 
@@ -171,7 +177,7 @@ def path_nodes(raw: DataFrame, configs: list[TopicConfig]) -> DataFrame:
             F.lit(i + 1).alias("path_index"),
             path_text(configs, i).alias("path"),
             kind_of(node, typ).alias("kind"),
-            text_of(node, typ, f"_node{i}").alias("text"))))
+            text_of(node, typ, f"_node{i}", path_number(configs, i)).alias("text"))))
     per_record = d.select("topic", "partition", "offset",
                           F.filter(F.array(*entries), lambda e: e.isNotNull()).alias("_entries"))
     # The metrics node keeps filters inferred from the explode below it (their

@@ -102,17 +102,36 @@ def merge_archive_and_live(archive_rows: DataFrame, live_rows: DataFrame,
     return live_rows.unionByName(only_archived.select(*live_rows.columns))
 
 
-def first_records(raw: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` records in arrival order (record time, partition, offset); -1 keeps all.
+def arrival_limit(records: DataFrame, n: int) -> Column:
+    """Whether a record is among the first ``n`` in arrival order (record time, partition, offset); -1 keeps all.
 
-    A global top-n: each task keeps its own n smallest rows before one merge, so
-    the work is bounded by n per task rather than by the input.
+    The limit is found from quantiles, so no task sorts or holds n records: an estimate of the n-th
+    record time is counted out exactly and corrected inside the part where the n-th one lies, which
+    shrinks by orders of magnitude each time. Partition and offset decide between equal times.
+    ``records`` needs the three columns only and may hold copies of a position.
     """
     if n == -1:
-        return raw
+        return F.lit(True)
     if n < 1:
         raise ValueError("n must be a positive count or -1")
-    return raw.orderBy(*ARRIVAL).limit(n)
+    rows = records.select(F.coalesce(F.unix_micros("timestamp"), F.lit(-2**63)).alias("timestamp"), "partition", "offset").distinct()
+    before, last = F.lit(False), F.lit(True)
+    for name in ARRIVAL:
+        own = F.coalesce(F.unix_micros(name), F.lit(-2**63)) if name == "timestamp" else F.col(name)
+        total = rows.count()
+        if total <= n:
+            break
+        part = rows
+        while True:
+            guess = part.agg(F.percentile_approx(name, min(1.0, n / total), 10_000).alias("at")).first()["at"]
+            below, upto = part.agg(F.count_if(F.col(name) < guess), F.count_if(F.col(name) <= guess)).first()
+            if below < n <= upto:
+                break
+            part, n, total = ((part.where(F.col(name) < guess), n, below) if n <= below else
+                              (part.where(F.col(name) > guess), n - upto, total - upto))
+        before, last = before | (last & (own < guess)), last & (own == guess)
+        rows, n = rows.where(F.col(name) == guess), n - below
+    return before | last
 
 
 def read_record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,

@@ -46,6 +46,16 @@ KEY_CASES = [
     ('{a:"x"}', "a", "unparsed"),
     ('{"a":1,"b":true}', "a,b", "1:true"),
     ('{"a":" X "}', "a", " X "),
+    ('{"a":%s}' % ("1" * 40), "a", "1" * 40),
+    ('{"a":{"b":[0,-%s]}}' % ("7" * 45), "a.b.1", "-" + "7" * 45),
+    ('{"a":1234567890123456789.0}', "a", "1.2345678901234568E18"),
+    ('{"a":12345678901234567890}', "a", "12345678901234567890"),
+    ('{"a":-0.0}', "a", "-0.0"),
+    ('{"a":-0.0e5}', "a", "-0.0"),
+    ('{"a":0.0}', "a", "0.0"),
+    ('{"a":5,"a":1e40}', "a", "1.0E40"),
+    (r'''{"it's \"so\"":{"b":"x"}}''', 'it\'s "so".b', "x"),
+    ('{"it\'s":2.50}', "it's", "2.5"),
 ]
 
 

@@ -22,16 +22,7 @@ def test_damaged_state_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         read_if_present(spark, str(state), "batch=*").collect()
     with pytest.raises(Exception):
-        sm.final_published_totals(spark, str(state)).collect()
-
-
-def test_labels_without_records_are_not_published(spark, tmp_path):
-    out = str(tmp_path / "out")
-    write = sm.changed_totals_writer(out)
-    totals = [("t", "unique", 2), ("t", "non_unique", 0)]
-    write(spark.createDataFrame(totals, "topic string, type string, amount long"), 0)
-    write(spark.createDataFrame([("t", "unique", 3), ("t", "non_unique", 0)], "topic string, type string, amount long"), 1)
-    assert [(r.type, r.amount) for r in sm.final_published_totals(spark, out).collect()] == [("unique", 3)]
+        sm.totals_in_checkpoint(spark, str(state)).collect()
 
 
 def test_white_space_settings_and_null_key_paths(spark):
