@@ -1,6 +1,9 @@
+import random
 import re
 
+from firstseen.llm import licences
 from firstseen.llm.leaks import find_leaks
+from firstseen.llm.licence_texts import TEMPLATES
 from firstseen.llm.licences import scan_licences
 from firstseen.llm.personal_data import find_base, find_personal_data
 from firstseen.llm.secrets import find_secrets
@@ -71,6 +74,45 @@ def test_licences(spark):
     assert scan_licences(docs(spark, ["x"]).limit(0)).collect() == []
 
 
+def test_licence_texts_are_found_alone_and_beside_other_rows(spark):
+    draw = random.Random(2)
+    texts = []
+    for label, phrase, text in TEMPLATES:
+        words = text.split()
+        less = words[:-1] if len(words) > 9 else words
+        gone = next((i for i in range(len(words) // 2, len(words)) if words[i].lower().strip(",;") not in phrase), None)
+        changed = [w for i, w in enumerate(words) if len(words) < 60 or i != gone]
+        texts += [" ".join(words), " ".join(less), "x " * draw.randrange(9) + " ".join(changed) + " y", " ".join(draw.sample(words, len(words)))]
+    together = {r.doc_id: r for r in scan_licences(docs(spark, texts)).collect()}
+    for k, (label, _, text) in enumerate(TEMPLATES):
+        for i in range(3):
+            assert label in {n.label for n in together[4 * k + i].notices}, (label, i)
+        if len(text) > 200:
+            assert together[4 * k + 3].notices == []
+    for i in range(0, len(texts), 9):
+        alone = scan_licences(docs(spark, {i: texts[i]})).collect()
+        assert alone == [together[i]]
+
+
+def test_licence_places_equal_a_search_at_every_word():
+    draw = random.Random(4)
+    vocabulary = licences.np.unique(licences.np.concatenate([licences._hash(t) for _, _, t in TEMPLATES]))
+    rarity = licences.np.array([draw.random() for _ in vocabulary])
+    for _ in range(60):
+        label, phrase, text = draw.choice(TEMPLATES)
+        template = licences.Template(label, phrase, text, vocabulary, rarity)
+        noise = lambda: " ".join(draw.choices("the of license software river stone".split(), k=draw.randrange(40)))
+        own = licences._hash(" ".join([noise(), text, noise(), text, noise()]))
+        at = licences.np.searchsorted(vocabulary, own)
+        place = licences.np.flatnonzero(vocabulary[licences.np.minimum(at, len(vocabulary) - 1)] == own)
+        has = licences.np.isin(licences.np.arange(len(vocabulary)), at[place])
+        found = template.find(own, place, at[place], has, 6, 0.8)
+        share, exact = template.compare(own, licences.np.arange(len(own)))
+        assert [start for start, _ in found] == licences.np.flatnonzero(exact == 1.0).tolist() and len(found) == 2
+        near = {start + d for start, _ in found for d in range(-2 * template.slack, 2 * template.slack + 1)}
+        assert set(licences.np.flatnonzero(share >= 0.8).tolist()) <= near
+
+
 def test_leaks(spark):
     item = " ".join(f"word{i}" for i in range(40))
     texts = ["start " + item.upper() + " end", item.replace("word20 ", "other "), " ".join(item.split()[:25]), "word1 word2", item + " x " + item]
