@@ -20,11 +20,11 @@ from firstseen.llm.quality import score_quality
 from firstseen.llm.secrets import find_secrets
 from firstseen.llm.token_files import SEGMENTS, read_token_files, write_token_files
 from firstseen.llm.word_bpe import encode_words_and_decode
-from firstseen.session import scratch_path
+from firstseen.session import configure, scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
