@@ -1,9 +1,9 @@
 """Find personal data by patterns, and unseen identifiers by the contexts that patterns lead to.
 
-Pattern matches are the seeds. The words around seeds induce lexical patterns: a few words before
-a value and the value's shape. Patterns and the values they extract form a graph, which is scored
-in rounds: a pattern is as good as the values it finds, a value as good as the patterns that find
-it. Patterns of high confidence then mark values that no base pattern matches.
+Pattern matches are the seeds. The words around seeds induce lexical patterns: the two words before
+a value. Patterns and the values they extract form a graph, which is scored in rounds: a pattern is as
+good as the values it finds, a value as good as the patterns that find it. Patterns of high confidence
+mark values that no base pattern matches, and these are seeds for the next patterns.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# A match always begins with a run of digits and takes runs as a whole, so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
@@ -40,7 +41,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         if found:
             yield start, found.end()
             done = found.end()
-        at = text.find("@", max(done, at + 1))
+        done = max(done, at + 1)
+        at = text.find("@", done)
 
 
 def _small(part: str) -> bool:
@@ -121,14 +123,35 @@ def score_contexts(edges: DataFrame, rounds: int = 3) -> DataFrame:
     return scored
 
 
-def find_personal_data(docs: DataFrame, confidence: float = 0.6, seeds: int = 3) -> DataFrame:
+def _learn(edges: DataFrame, confidence: float, seeds: int, hops: int) -> DataFrame:
+    """The contexts that introduce personal data, from edges (context, value, seed).
+
+    Values after such contexts are seeds of the next hop, until a hop finds no further context.
+    """
+    known = 0
+    for hop in range(hops):
+        useful = edges.groupBy("context").agg(F.max("seed").alias("any")).where("any").select("context")
+        good = (score_contexts(edges.join(useful, "context")).where((F.col("confidence") >= confidence) & (F.col("seeds") >= seeds))
+                .select("context").checkpoint())
+        now = good.count()
+        if now == known or hop == hops - 1:
+            break
+        known = now
+        found = edges.where("not seed").join(good, "context").select("value").distinct().withColumn("found", F.lit(True))
+        edges = edges.join(found, "value", "left").select(
+            "context", "value", (F.col("seed") | F.col("found").isNotNull()).alias("seed")).checkpoint()
+    return good
+
+
+def find_personal_data(docs: DataFrame, confidence: float = 0.6, seeds: int = 3, hops: int = 4) -> DataFrame:
     """Personal data in every whole text of ``docs`` (doc_id, text).
 
     Returns doc_id and spans, an array of start, end (code points, end exclusive) and kind in
     order of start: email, ip, card and phone by pattern, and ``context`` for tokens with five
     digits or more that no pattern matches but whose two preceding words introduce personal data
-    elsewhere: with ``seeds`` distinct pattern matches at least, and ``confidence`` over all the
-    values found after them.
+    elsewhere: with ``seeds`` distinct known values at least, and ``confidence`` over all the values
+    found after them. Pattern matches are known at first, then also what such words introduce, for
+    ``hops`` rounds at most.
 
     Null and empty texts have no spans. A null doc_id is kept, with pattern spans only. Repeated
     rows give a row each, with equal spans. Other columns are not read; an empty table gives an
@@ -137,10 +160,9 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.6, seeds: int = 3)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scanned = docs.mapInArrow(_scan, f"doc_id long, found array<struct<{_SPAN}, context: string, value: string>>").checkpoint()
     values = scanned.select("doc_id", F.explode("found").alias("v")).select("doc_id", "v.*").where("context is not null")
-    edges = values.groupBy("context", "value").agg(F.max(F.col("kind").isNotNull()).alias("seed"))
-    useful = edges.groupBy("context").agg(F.max("seed").alias("any")).where("any").select("context")
-    good = score_contexts(edges.join(useful, "context")).where((F.col("confidence") >= confidence) & (F.col("seeds") >= seeds))
-    more = (values.where("kind is null and doc_id is not null").join(good.select("context"), "context")
+    edges = values.groupBy("context", "value").agg(F.max(F.col("kind").isNotNull()).alias("seed")).checkpoint()
+    good = _learn(edges, confidence, seeds, hops)
+    more = (values.where("kind is null and doc_id is not null").join(good, "context")
             .select("doc_id", F.struct("start", "end", F.lit("context").alias("kind")).alias("span"))
             .groupBy("doc_id").agg(F.collect_set("span").alias("more")))
     own = F.expr("transform(filter(found, v -> v.kind is not null), v -> struct(v.start as start, v.end as end, v.kind as kind))")

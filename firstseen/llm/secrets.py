@@ -22,6 +22,7 @@ IDENTIFIER = r"""AKIA[A-Z0-9]{16,}|(?i:client_?id|access_?key_?id|account_?id|us
 ENDPOINT = r"""(?i:https?|wss?|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?i:host|endpoint|server|region)["']?\x20*[:=]\x20*["']?[^\s"',;]+"""
 
 SCOPE = 500  # characters between a weak secret and its counterparts, at most
+_RUN = 500
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string>>"
 KINDS = ("assign", "access", "hex", "linked")
 
@@ -33,21 +34,31 @@ def _literal(pattern: str) -> str:
 def _find(kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Spans of the matches of a pattern in ``text`` whose group has ``least`` characters or more.
 
-    The lengths of the pieces between the matches, and of the matches, add up to their places.
-    In the zipped array, field 0 is the match, 1 the group and 2 the piece before the match.
+    The lengths of the pieces between the matches, and of the matches, add up to their places. This is
+    done for 500 matches at a time, because every addition to a list copies it. In the zipped
+    array, field 0 is the match, 1 the group and 2 the piece before the match.
     """
     p = _literal(pattern)
+    runs = f"""
+        transform(sequence(0, (size(found) - 1) div {_RUN}), k -> slice(found, k * {_RUN} + 1, {_RUN}))"""
+    starts = f"""
+        aggregate(runs, array(0L), (a, run) -> array_append(a, element_at(a, -1)
+          + aggregate(run, 0L, (n, m) -> n + length(m.`2`) + length(m.`0`))))"""
+    spans = f"""
+        aggregate(run, named_struct('at', element_at(starts, k + 1), 'spans', cast(array() as {_SPANS})),
+          (a, m) -> named_struct(
+            'at', a.at + length(m.`2`) + length(m.`0`),
+            'spans', if(length(m.`1`) < {least}, a.spans, array_append(a.spans, named_struct(
+              'start', a.at + length(m.`2`), 'end', a.at + length(m.`2`) + length(m.`0`), 'kind', '{kind}')))),
+          a -> a.spans)"""
+    found = f"""
+        arrays_zip(regexp_extract_all(text, {p}, 0), regexp_extract_all(text, {p}, {group}),
+                   slice(split(text, {p}, -1), 1, size(regexp_extract_all(text, {p}, 0))))"""
+    # A transform of a single element gives a value a name, so that it is built once.
     return F.expr(f"""
         case when text rlike {p} then
-          aggregate(
-            arrays_zip(regexp_extract_all(text, {p}, 0), regexp_extract_all(text, {p}, {group}),
-                       slice(split(text, {p}, -1), 1, size(regexp_extract_all(text, {p}, 0)))),
-            named_struct('at', 0L, 'spans', cast(array() as {_SPANS})),
-            (a, m) -> named_struct(
-              'at', a.at + length(m.`2`) + length(m.`0`),
-              'spans', if(length(m.`1`) < {least}, a.spans, array_append(a.spans, named_struct(
-                'start', a.at + length(m.`2`), 'end', a.at + length(m.`2`) + length(m.`0`), 'kind', '{kind}')))),
-            a -> a.spans)
+          flatten(flatten(transform(array({found}), found -> flatten(transform(array({runs}), runs ->
+            flatten(transform(array({starts}), starts -> transform(runs, (run, k) -> {spans}))))))))
         else cast(array() as {_SPANS}) end""")
 
 
@@ -73,9 +84,17 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.concat(_find("assign", ASSIGN, 2, 6), _find("access", ACCESS), _find("hex", HEX)).alias("own"),
         F.when(F.col("text").rlike(WEAK), F.concat(
             _find("weak", WEAK), _find("identifier", IDENTIFIER), _find("endpoint", ENDPOINT))).alias("parts")).checkpoint()
-    parts = found.where("size(parts) > 2").select("key", "own", F.explode("parts").alias("p")).select("key", "own", "p.*").withColumn(
-        "place", F.floor(F.col("start") / scope))
-    weak = parts.where("kind = 'weak' and not exists(own, s -> s.start < end and s.end > start)").drop("own").distinct()
+    able = found.where("size(parts) > 2").dropDuplicates(["key"])
+    parts = able.select("key", F.explode("parts").alias("p")).select("key", "p.*").withColumn("place", F.floor(F.col("start") / scope))
+    # Weak tokens that another span covers don't count. Both are joined by the stretches of text that they touch.
+    touched = F.explode(F.expr(f"sequence(start div {scope}, (end - 1) div {scope})"))
+    weak = parts.where("kind = 'weak'")
+    spans = able.select("key", F.explode("own").alias("s")).select("key", "s.start", "s.end").select(
+        F.col("key").alias("its_key"), F.col("start").alias("its_start"), F.col("end").alias("its_end"), touched.alias("its_place"))
+    covered = weak.select("key", "start", "end", touched.alias("touched")).join(
+        spans, (F.col("key") == F.col("its_key")) & (F.col("touched") == F.col("its_place")) & (F.col("its_start") < F.col("end"))
+        & (F.col("its_end") > F.col("start")), "left_semi").select("key", "start")
+    weak = weak.join(covered, ["key", "start"], "left_anti")
     for kind in ("identifier", "endpoint"):
         # Counterparts stand in the same stretch of the text or in one beside it.
         other = parts.where(F.col("kind") == kind).select(

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from firstseen.llm import licences
 from firstseen.llm.leaks import find_leaks
@@ -32,6 +33,43 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert found[6] == [("context", 16, 28)] and found[7] == []
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # Made-up addresses and member numbers. Members follow addresses in one context and lead to another.
+    texts = ([f"please write to u{i}@mail.example about it" for i in range(8)] + [f"please write to member-4821{i} about it" for i in range(4)]
+             + [f"the holder called member-4821{i} paid" for i in range(4)] + ["the holder called guest-77120 paid", "the stone numbered 9912345 fell"])
+    found = _spans(find_personal_data(docs(spark, texts)).collect())
+    assert [found[k] for k in (8, 12)] == [[("context", 16, 28)], [("context", 18, 30)]]
+    assert found[16] == [("context", 18, 29)] and found[17] == []
+    once = _spans(find_personal_data(docs(spark, texts), hops=1).collect())
+    assert once[8] == found[8] and once[16] == []
+
+
+def test_long_texts_take_seconds(spark):
+    # Made-up secrets and addresses.
+    texts = ["7" * 1_000_000, "@" * 500_000, "a@b " * 100_000, "1.2.3.4 " * 50_000, "token=abcdefgh1 " * 100_000]
+    begun = time.monotonic()
+    data = _spans(find_personal_data(docs(spark, texts)).collect())
+    secrets = _spans(find_secrets(docs(spark, texts)).collect())
+    assert time.monotonic() - begun < 90
+    assert [len(data[k]) for k in range(4)] == [0, 0, 0, 50_000] and data[3][-1] == ("ip", 399_992, 399_999)
+    assert secrets[0] == [("hex", 0, 1_000_000)] and secrets[4] == [("assign", 16 * k, 16 * k + 15) for k in range(100_000)]
+
+
+def test_secret_patterns_equal_a_plain_search(spark):
+    # Made-up credentials in random surroundings.
+    draw = random.Random(7)
+    parts = ["password", "API_KEY", "token", "secret", "=", ": ", '"', "'", "abc", "abcdef", "xyz-12/34", "AKIA", "A" * 15, "B7" * 9, "0123abcd" * 3, " ", "é", "😀", "\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(400)]
+    found = _spans(find_secrets(docs(spark, texts)).collect())
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for i, text in enumerate(texts):
+        plain = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+        plain += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        plain += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        order = {"assign": 0, "access": 1, "hex": 2}
+        assert [s for s in found[i] if s[0] != "linked"] == sorted(plain, key=lambda s: (s[1], order[s[0]])), text
+
+
 def test_personal_data_odd_rows(spark):
     found = find_personal_data(with_odd_rows(spark, ["me: a@b.example", "none"])).collect()
     assert len(found) == 9 and sum(bool(r.spans) for r in found) == 2
