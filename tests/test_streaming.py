@@ -6,10 +6,11 @@ from firstseen.operators.keys import key_records
 from firstseen.operators.labels import final_totals
 from firstseen.plans.monitor import monitor
 from firstseen.sources.records import kafka_options, read_record_stream
-from firstseen.sources.replay import land_by_window, replay_windows
+from firstseen.sources.replay import land_by_window, replay_slices
 from firstseen.sources.settings import TopicConfig
 from firstseen.streaming import monitor as sm
 from firstseen.streaming.periodic import emit_per_window
+from firstseen.streaming.restore import restore_monitor, run_in_order
 
 from .helpers import frame, record
 
@@ -75,7 +76,7 @@ def test_replay_goes_on_after_a_restart(spark, tmp_path):
         seen.append(sorted(r.offset for r in batch.collect()))
 
     for stop in (2, 100):
-        query = (replay_windows(spark, f"{tmp_path}/landing").writeStream.option("checkpointLocation", f"{tmp_path}/state")
+        query = (replay_slices(spark, f"{tmp_path}/landing").writeStream.option("checkpointLocation", f"{tmp_path}/state")
                  .foreachBatch(lambda batch, i, stop=stop: take(batch, i, stop)).start())
         if stop == 2:
             with pytest.raises(Exception, match="Stop"):
@@ -113,3 +114,14 @@ def test_bounded_stream_stops_after_n(spark, tmp_path):
     query.awaitTermination()
     assert query.exception() is None
     assert spark.read.parquet(f"{tmp_path}/out").count() == 12
+
+
+def test_a_restored_monitor_knows_its_history(spark, tmp_path):
+    config = TopicConfig("t", ("k",), 10, "store.invalid", 8086, "db", brokers=("b.invalid:9092",))
+    rows = [record('{"k":"%s"}' % k, offset=i, seconds=i) for i, k in enumerate("aabcadbe")]
+    keyed = [key_records(frame(spark, part), [config]) for part in (rows[:4], rows[4:])]
+    found = restore_monitor(*keyed, config, str(tmp_path), f"{tmp_path}/state")
+    assert sorted(map(tuple, found.collect())) == [("t", "non_unique", 1, 3), ("t", "unique", 3, 5)]
+    # A later run needs no history.
+    run_in_order(frame(spark, [record('{"k":"c"}', offset=9), record("{}", offset=10)]), config, str(tmp_path), f"{tmp_path}/state", first=8)
+    assert _totals(sm.totals_in_checkpoint(spark, f"{tmp_path}/state")) == {("t", "non_unique"): 4, ("t", "unique"): 5, ("t", "unparsed"): 1}
