@@ -39,7 +39,7 @@ def _words(rows: pa.RecordBatch, seed: int) -> tuple[W.Words, np.ndarray, np.nda
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    for rows in W.slices(batches):
+    for rows in W.slices(batches, size=4_000_000):
         found, ids, _ = _words(rows, seed)
         distinct, first, n = np.unique(ids, return_index=True, return_counts=True)
         data, start, end = found.data.tobytes(), found.start[first].tolist(), found.end[first].tolist()
@@ -76,7 +76,7 @@ def _distinct(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _deal(batches: Iterator[pa.RecordBatch], seed: int, longest: int, part: np.ndarray, spread: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The suffixes of two words and more, by part; words past the end of a piece are 0."""
-    for rows in W.slices(batches):
+    for rows in W.slices(batches, size=4_000_000):
         _, ids, piece = _words(rows, seed)
         words = np.zeros((longest, len(ids)), np.uint64)
         for k in range(min(longest, len(ids))):

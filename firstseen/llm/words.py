@@ -70,7 +70,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows of about ``size`` text bytes, one text at least."""
     for batch in batches:
         _, offsets = utf8(batch.column(batch.schema.get_field_index(text)))
