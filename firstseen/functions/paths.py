@@ -142,11 +142,14 @@ def text_of(node: Column, type_name: Column, node_name: str, number: Column) ->
     value = F.try_variant_get(node, "$", "double")
     as_double = java_double_text(f"try_variant_get(`{node_name}`, '$', 'double')")
     # Of a repeated field the text has the first value and the node the last; then the node counts.
-    written = F.when(number.try_cast("double") == value, number)
+    written = F.transform(F.array(number), lambda n: F.when(n.try_cast("double") == value, n))
+    # The lambda gives the text a name, so it is looked up once.
+    other = F.transform(written, lambda n: (
+        F.when(n.rlike("^-?[0-9]+$"), n)
+        .when((value == 0) & n.startswith("-"), F.lit("-0.0"))
+        .when(n.isNull() & _integer_literal(type_name), as_text)
+        .otherwise(as_double)))
     return (F.when(kind.isin("missing", "object", "array"), F.lit(""))
             .when(kind == "null", F.lit("null"))
             .when(kind.isin("string", "boolean") | type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), as_text)
-            .when(written.rlike("^-?[0-9]+$"), written)
-            .when((value == 0) & written.startswith("-"), F.lit("-0.0"))
-            .when(written.isNull() & _integer_literal(type_name), as_text)
-            .otherwise(as_double))
+            .otherwise(F.element_at(other, 1)))
