@@ -77,3 +77,11 @@ def test_blocks_decode_alone_and_damage_shows():
     except ValueError:
         return
     raise AssertionError("damage went unseen")
+
+
+def test_words_built_to_share_a_polynomial_hash_get_their_own_ids(spark):
+    # Made-up words that agree in any polynomial hash of 64 bits.
+    letters = [bin(k).count("1") % 2 for k in range(1024)]
+    texts = ["".join("ab"[x] for x in letters), "".join("ba"[x] for x in letters)]
+    found = {r.doc_id: r for r in bpe.encode_and_decode(docs(spark, texts), RANKS).collect()}
+    assert [found[i].decoded_sha256 for i in range(2)] == [hashlib.sha256(t.encode()).hexdigest() for t in texts]
