@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from firstseen.sources import records
 from firstseen.sources.records import ARRIVAL, arrival_limit
 
 from .helpers import frame, record
@@ -33,3 +34,17 @@ def test_many_records_come_back_from_many_tasks(spark):
         F.timestamp_seconds(F.col("id") % 5000).alias("timestamp"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
     found = table.filter(arrival_limit(table, 250_000)).groupBy(F.spark_partition_id()).count().collect()
     assert len(found) == 8 and sum(r["count"] for r in found) == 250_000
+
+
+def test_a_small_limit_needs_one_pass_and_a_search_finds_the_same(spark, monkeypatch):
+    rows = [record("{}", partition=i % 3, offset=i, seconds=i % 11) for i in range(200)]
+    table = frame(spark, rows + rows[:20]).cache()
+
+    def found(n):
+        return sorted(r.offset for r in table.filter(arrival_limit(table, n)).select("offset").distinct().collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(records, "_search_limit", None)
+        small = {n: found(n) for n in (1, 60, 200, 900)}
+    monkeypatch.setattr(records, "FEW", 0)
+    assert small == {n: found(n) for n in small} and [len(v) for v in small.values()] == [1, 60, 200, 200]
