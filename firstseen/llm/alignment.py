@@ -27,6 +27,7 @@ from firstseen.llm.units import UnitTable
 
 SPACE = "▁"       # how pieces spell a space
 _WIDE = 1 << 16   # links of a group above which equal tokens are counted first
+GROUP_BLOCKS = 4  # blocks of a stored row group: each takes megabytes
 
 BLOCKS = ("block string, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups_sha256 array<string>, ends array<int>, pair array<int>, times array<long>, a array<int>, b array<int>, docs array<int>")
@@ -186,18 +187,17 @@ def _align(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: bytes)
             ["block", "doc_ids", *kinds])
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            own = {name: batch.column(name)[row].values for name in batch.schema.names}
-            pair, times = own["pair"].to_numpy(), own["times"].to_numpy()
-            marks = own["marks"]
-            n, best = marks.field("n").to_numpy(zero_copy_only=False), marks.field("best").to_numpy(zero_copy_only=False)
-            bounds = np.concatenate([[0], own["ends"].to_numpy()])
-            sums = [np.concatenate([[0], np.cumsum(v)])[bounds] for v in ((times * best[pair], times * n[pair]) if len(pair) else (times, times))]
-            yield pa.RecordBatch.from_arrays(
-                [own["doc_ids"], own["n_a"], own["n_b"], own["n_groups"], own["n_links"], *[pa.array(np.diff(s), pa.int64()) for s in sums], own["groups_sha256"]],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+def _score(block: pa.Table, marks: pa.Table) -> pa.Table:
+    """The results of a block's texts, from how common each of its distinct pairs is."""
+    own = {name: block.column(name).chunk(0)[0].values for name in block.schema.names if name != "block"}
+    pair, times = own["pair"].to_numpy(), own["times"].to_numpy()
+    marks = marks.sort_by("place")
+    n, best = marks.column("n").to_numpy(), marks.column("best").to_numpy()
+    bounds = np.concatenate([[0], own["ends"].to_numpy()])
+    sums = [np.concatenate([[0], np.cumsum(v)])[bounds] for v in ((times * best[pair], times * n[pair]) if len(pair) else (times, times))]
+    return pa.Table.from_arrays(
+        [own["doc_ids"], own["n_a"], own["n_b"], own["n_groups"], own["n_links"], *[pa.array(np.diff(s), pa.int64()) for s in sums], own["groups_sha256"]],
+        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[DataFrame, DataFrame]:
@@ -219,16 +219,14 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str) -> tuple[
         files = {"byte_file": f.read(), "piece_file": g.read()}
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Blocks hold their distinct pairs once, so a frequent pair costs a row a block and not one a document.
-    blocks = stored(docs.mapInArrow(partial(_align, **files), BLOCKS), "aligned")
+    blocks = stored(docs.mapInArrow(partial(_align, **files), BLOCKS), "aligned", group_rows=GROUP_BLOCKS)
     held = (blocks.select("block", F.posexplode(F.arrays_zip("a", "b", "docs")).alias("place", "own"))
             .select("block", "place", "own.a", "own.b", "own.docs"))
     counts = stored(held.groupBy("a", "b").agg(F.sum("docs").alias("n")), "pair-counts")
     most = counts.groupBy("a").agg(F.max("n").alias("most"))
     counts = counts.join(most, "a").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
-    marks = (held.join(counts, ["a", "b"]).groupBy("block")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("marks")))
-    none = F.expr("cast(array() as array<struct<place: int, n: long, best: boolean>>)")
-    scored = blocks.drop("a", "b", "docs").join(marks, "block", "left").withColumn("marks", F.coalesce("marks", none))
-    found = scored.drop("block").mapInArrow(
+    marks = held.join(counts, ["a", "b"]).select(F.col("block").alias("home"), "place", "n", "best")
+    # A task holds one block at a time, however many it has.
+    found = blocks.drop("a", "b", "docs").groupBy("block").cogroup(marks.groupBy("home")).applyInArrow(
         _score, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
     return found, counts

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -93,3 +94,21 @@ def test_alignment_odd_rows(spark):
     twice = [r for r in found if r.doc_id == 0]
     assert len(twice) == 2 and twice[0] == twice[1] and twice[0].count_sum >= 4
     assert alignment.align_tokenizers(docs(spark, ["x"]).limit(0), BYTES, PIECES)[0].collect() == []
+
+
+def test_a_task_holds_few_blocks_at_a_time(spark, monkeypatch):
+    tables = []
+
+    def kept(*args, **options):
+        tables.append(usual(*args, **options))
+        return tables[-1]
+
+    usual = alignment.stored
+    monkeypatch.setattr(alignment, "stored", kept)
+    texts = ["the thing " * 60_000 + str(i) for i in range(12)]  # each fills a block of its own
+    found, _ = alignment.align_tokenizers(docs(spark, texts).coalesce(1), BYTES, PIECES)
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in tables[0].inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == 12 and max(groups) <= alignment.GROUP_BLOCKS
+    assert "CollectList" not in (plan := found._jdf.queryExecution().toString()) and "collect_list" not in plan
+    assert len(found.collect()) == 12
